@@ -79,7 +79,7 @@ def parse_datetime(text: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Colu
 def parse_event_time(prefix: str | Column) -> Column:
     """A line's event time: ``yyyy-MM-dd HH:mm:ss`` text, or digits read as epoch milliseconds."""
     p = col_of(prefix)
-    millis = F.when(p.rlike("^[0-9]+$"), F.timestamp_millis(F.try_cast(p, "long")))
+    millis = F.when(p.rlike("^[0-9]+$"), F.timestamp_millis(p.try_cast("long")))
     return F.coalesce(millis, F.when(~p.rlike("^[0-9]+$"), parse_datetime(p)))
 
 
