@@ -228,11 +228,15 @@ def ratings_train_test_split(spark: SparkSession, base: str, weights=(0.6, 0.4),
 
 def als_ratings(spark: SparkSession, base: str, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
                 seed: int = SEED, model_path: str | None = None) -> DataFrame:
-    """Explicit-feedback ALS fitted on 60% of ratings, scored on held-out pairs; the model is saved."""
+    """Explicit-feedback ALS fitted on 60% of ratings, scored on held-out pairs; the model is saved.
+
+    Factors are constrained to be non-negative: ratings are positive, and with the light
+    regularisation of 0.01 unconstrained factors over-fit films with few ratings.
+    """
     r = _ratings(spark, base).withColumn("is_train", split_flag(["user_id", "movie_id", "ts"], 0.6, seed))
     train, test = r.where("is_train"), r.where("NOT is_train")
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="rating",
-              coldStartStrategy="drop", seed=seed)
+              coldStartStrategy="drop", nonnegative=True, seed=seed)
     model = als.fit(train)
     model.write().save(model_path or scratch_path(spark, "als-model"))
     scored = model.transform(test)
