@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trawl import schemas
 from trawl.functions.fields import bucket_of, date_parts, epoch_micros, fill_text, utc_day
-from trawl.operators import relational, windows
+from trawl.operators import relational, stats, windows
 from trawl.operators.encoding import frequency_index
 from trawl.operators.joins import bounded_cross_join, range_join
 from trawl.operators.features import bucketize_columns
@@ -295,6 +295,12 @@ SELECT trans_protocol, n, CASE WHEN n > 0 AND m2 > 0 THEN m4 / (m2 * m2) - 3 END
 """
 
 
+def protocol_chi2_goodness(spark: SparkSession, base: str, expected: dict | None = None) -> DataFrame:
+    """Goodness of fit of packet counts per transport protocol to uniform (or given) proportions."""
+    df = read_table(spark, base, "packets", ["trans_protocol"])
+    return stats.chi2_goodness(df, "trans_protocol", expected)
+
+
 # Query parameter pattern: a name of word characters, '=', then anything up to '&'.
 URI_PARAM_PATTERN = r"[A-Za-z0-9_]+=[^&]*"
 
