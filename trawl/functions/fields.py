@@ -111,3 +111,26 @@ def words(text: str | Column, sep: str = " ", drop_empty: bool = True) -> Column
 
 def fill_text(c: str, value: str) -> Column:
     return F.coalesce(F.col(c), F.lit(value)).alias(c)
+
+
+def regex_matches(text: str | Column, pattern: str) -> Column:
+    """Every non-overlapping match of ``pattern``, left to right (use with ``posexplode``)."""
+    return F.regexp_extract_all(col_of(text), F.lit(pattern), 0)
+
+
+def explode_array(c: str | Column, outer: bool = False) -> Column:
+    """One row per element; the outer form keeps an empty or null array as one null row."""
+    return F.explode_outer(col_of(c)) if outer else F.explode(col_of(c))
+
+
+def explode_positions(c: str | Column) -> Column:
+    """``(pos, value)`` per array element or ``(pos, key, value)`` per map entry."""
+    return F.posexplode(col_of(c))
+
+
+def split_product(df, cols: Sequence[str], sep: str = ","):
+    """Per-row product of several separated lists (chained lateral views)."""
+    out = df
+    for c in cols:
+        out = out.withColumn(c, F.explode(F.split(F.col(c), _literal_pattern(sep), -1)))
+    return out

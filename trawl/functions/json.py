@@ -44,4 +44,4 @@ def json_render(*cols: str | Column, timestamp_format: str | None = None) -> Col
 
 def json_array_rows(text: str | Column, element_schema: str) -> Column:
     """A JSON array of objects as rows (use with ``select``): ``inline(from_json(...))``."""
-    return F.inline(F.from_json(col_of(text), f"array<{element_schema}>"))
+    return F.inline(F.from_json(col_of(text), f"array<struct<{element_schema}>>"))

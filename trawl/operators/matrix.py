@@ -112,3 +112,21 @@ def project(vec: Column, basis: np.ndarray) -> Column:
             expr = expr + t
         cols.append(expr)
     return F.array(*cols)
+
+
+def row_matrix_shape(df: DataFrame, vec: str, index: str | None = None) -> DataFrame:
+    """Shape of a row matrix: rows are ``max(index) + 1`` for an indexed matrix, else the count."""
+    rows = (F.max(index) + 1) if index else F.count(F.lit(1))
+    return df.agg(rows.cast("long").alias("n_rows"), F.max(F.size(vec)).cast("long").alias("n_cols"))
+
+
+def row_entries(df: DataFrame, vec: str, index: str) -> DataFrame:
+    """Entries ``(i, j, value)`` of a row matrix."""
+    return df.select(F.col(index).alias("i"), F.posexplode(vec).alias("j", "value"))
+
+
+def rows_from_entries(entries: DataFrame, n_cols: int) -> DataFrame:
+    """Dense rows ``(i, array)`` of an entry matrix; missing entries are 0."""
+    per = entries.groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("m"))
+    return per.select("i", F.transform(F.sequence(F.lit(0), F.lit(n_cols - 1)),
+                                       lambda j: F.coalesce(F.col("m")[j], F.lit(0.0))).alias("x"))
