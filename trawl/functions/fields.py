@@ -134,3 +134,13 @@ def split_product(df, cols: Sequence[str], sep: str = ","):
     for c in cols:
         out = out.withColumn(c, F.explode(F.split(F.col(c), _literal_pattern(sep), -1)))
     return out
+
+
+def with_computed(df, name: str, expr: Column):
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    The optimizer may otherwise copy an expensive expression (a regex split, say) into
+    every place that reads it, and into pushed-down filters. Producing it through a
+    one-element ``inline`` generator materialises it as a plain column.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))

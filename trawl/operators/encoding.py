@@ -1,39 +1,75 @@
-"""Category encoders that stay distributed for any number of distinct values."""
+"""Category encoders that stay distributed for any number of distinct values.
+
+A dictionary numbers the distinct values of a column 0, 1, ... by descending row count,
+ties by ascending value (the frequency order of Spark's ``StringIndexer``), without ever
+collecting the labels to the driver:
+
+* counts for all encoded columns come from one aggregation (one scan, map-side combined);
+* a dictionary of at most ``SMALL_DICTIONARY`` entries is numbered by a window over that
+  column alone (one task holds at most that many rows) and broadcast to the join;
+* a larger one is numbered by a distributed sort and ``zipWithIndex`` and joined with a
+  shuffle, where adaptive execution splits the partitions of hot values.
+"""
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Largest dictionary numbered in one task and broadcast (entries).
+SMALL_DICTIONARY = 200_000
 
-def frequency_dictionary(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Distinct non-null values of ``col`` numbered 0, 1, ... by descending row count,
-    ties by ascending value.
 
-    The counts combine map-side; the numbering is a distributed sort followed by
-    ``zipWithIndex``, so no step holds the whole dictionary in one task or on the driver.
-    """
-    counts = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
-              .orderBy(F.col("__n").desc(), F.col(col).asc()).select(col))
-    field = counts.schema[col]
-    indexed = counts.rdd.zipWithIndex().map(lambda pair: (pair[0][0], float(pair[1])))
-    schema = T.StructType([T.StructField(col, field.dataType, True), T.StructField(out, T.DoubleType(), False)])
-    return df.sparkSession.createDataFrame(indexed, schema)
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(name, value, n)``: row counts of every non-null value of every column, in one aggregation."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value"))
+                                for c in cols])).alias("__p")
+    return (df.select(pairs).select("__p.name", "__p.value").where(F.col("value").isNotNull())
+            .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _number_large(counts: DataFrame, out: str) -> DataFrame:
+    ordered = counts.orderBy(F.col("n").desc(), F.col("value").asc()).select("value")
+    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (pair[0][0], float(pair[1])))
+    schema = T.StructType([T.StructField("value", T.StringType(), True), T.StructField(out, T.DoubleType(), False)])
+    return counts.sparkSession.createDataFrame(indexed, schema)
+
+
+def dictionaries(df: DataFrame, cols: Sequence[str], out: str = "index") -> dict[str, tuple[DataFrame, bool]]:
+    """Per column: ``(value, out)`` dictionary and whether it is small enough to broadcast."""
+    counts = value_counts(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = {r["name"]: r["k"] for r in counts.groupBy("name").agg(F.count(F.lit(1)).alias("k")).collect()}
+    result = {}
+    small = [c for c in cols if sizes.get(c, 0) <= SMALL_DICTIONARY]
+    if small:
+        w = Window.partitionBy("name").orderBy(F.col("n").desc(), F.col("value").asc())
+        numbered = counts.where(F.col("name").isin(small)) \
+            .select("name", "value", (F.row_number().over(w) - 1).cast("double").alias(out))
+        for c in small:
+            result[c] = (numbered.where(F.col("name") == c).select("value", out), True)
+    for c in cols:
+        if c not in result:
+            result[c] = (_number_large(counts.where(F.col("name") == c), out), False)
+    return result
+
+
+def frequency_dictionary(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Dictionary ``(col, out)`` of one column (see the module notes)."""
+    d, _ = dictionaries(df, [col], out)[col]
+    return d.withColumnRenamed("value", col)
 
 
 def frequency_index(df: DataFrame, cols: Sequence[str], suffix: str = "_label",
                     names: dict[str, str] | None = None) -> DataFrame:
-    """Add a frequency-ranked code column for each of ``cols`` (null values get null codes).
-
-    Each dictionary is joined back on its value. Adaptive execution broadcasts a
-    dictionary that turns out small and splits the partitions of hot values.
-    """
+    """Add a frequency-ranked code column for each of ``cols`` (null values get null codes)."""
     out = df
-    for c in cols:
+    for c, (d, small) in dictionaries(df, cols, "__code").items():
         name = (names or {}).get(c, c + suffix)
-        dictionary = frequency_dictionary(df, c, name)
-        out = out.join(dictionary, c, "left")
+        d = d.select(F.col("value").alias("__v"), F.col("__code").alias(name))
+        d = F.broadcast(d) if small else d
+        out = out.join(d, F.col(c).cast("string") == F.col("__v"), "left").drop("__v")
     return out

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trawl.functions.fields import decode_utf8, parse_datetime, split_fields
+from trawl.functions.fields import decode_utf8, parse_datetime, split_fields, with_computed
 from trawl.operators.relational import upsert_by_key
 from trawl.operators.windows import sequence_number
 from trawl.session import scratch_path
@@ -29,7 +29,7 @@ MIN_FIELDS = 9
 
 def with_fields(env: DataFrame) -> DataFrame:
     """Add ``__parts`` (the split value) and the named fields; absent fields are null."""
-    df = env.withColumn("__parts", split_fields(decode_utf8("value")))
+    df = with_computed(env, "__parts", split_fields(decode_utf8("value")))
     return df.withColumns({name: F.get("__parts", i) for name, i in FIELD_POSITIONS.items()})
 
 

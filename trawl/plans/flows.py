@@ -12,8 +12,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trawl.functions.fields import with_computed
 from trawl.operators import stats
-from trawl.operators.encoding import frequency_dictionary
+from trawl.operators.encoding import frequency_index
 from trawl.operators.features import bucket_expr
 from trawl.sources.files import read_libsvm, read_table, write_libsvm
 from trawl.session import scratch_path
@@ -36,7 +37,7 @@ def parse_flow_lines(lines: DataFrame, target_ip: str = TARGET_IP) -> tuple[Data
     A valid line has exactly 11 blank-separated fields with fields 4 to 9 integers. The
     flows keep the raw ``line``; ``label`` is 0 for flows to ``target_ip``, else 1.
     """
-    p = lines.withColumn("__p", _parts(F.col("line")))
+    p = with_computed(lines, "__p", _parts(F.col("line")))
     ok = F.size("__p") == 11
     for i in range(3, 9):
         ok = ok & F.get("__p", i).rlike(r"^-?[0-9]+$") & F.get("__p", i).try_cast("int").isNotNull()
@@ -65,9 +66,7 @@ def quarantine_flow_lines(spark: SparkSession, base: str, out_path: str) -> int:
 
 def with_feature_vector(valid: DataFrame) -> DataFrame:
     """Add ``mac_index``, ``src_ip_index`` (frequency ranks over all valid rows) and ``features``."""
-    mac_d = frequency_dictionary(valid, "mac", "mac_index")
-    ip_d = frequency_dictionary(valid, "src_ip", "src_ip_index")
-    out = valid.join(mac_d, "mac", "left").join(ip_d, "src_ip", "left")
+    out = frequency_index(valid, ["mac", "src_ip"], names={"mac": "mac_index", "src_ip": "src_ip_index"})
     return out.withColumn("features", F.array(*[F.col(c).cast("double") for c in FEATURE_NAMES]))
 
 

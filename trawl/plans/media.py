@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trawl.operators import matrix, relational, stats
 from trawl.operators.encoding import frequency_dictionary
 from trawl.operators.joins import pair_join
-from trawl.operators.models import regression_metrics, split_flag, to_array
+from trawl.operators.models import regression_metrics, sparse_entries, split_flag
 from trawl.session import scratch_path
 from trawl.sources import jdbc
 from trawl.sources.files import read_table
@@ -444,7 +444,5 @@ def purchase_hash_features(spark: SparkSession, base: str, num_features: int = 2
     p = read_table(spark, base, "purchases")
     hashed = FeatureHasher(numFeatures=num_features, inputCols=["user_name", "product", "price"],
                            outputCol="vec").transform(p)
-    dense = to_array("vec")
-    pairs = F.filter(F.transform(dense, lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda e: e["v"] != 0.0)
-    return hashed.select("user_name", "product", "price", F.transform(pairs, lambda e: e["i"]).alias("indices"),
-                         F.transform(pairs, lambda e: e["v"]).alias("values"))
+    e = sparse_entries("vec")
+    return hashed.select("user_name", "product", "price", e["indices"].alias("indices"), e["values"].alias("values"))

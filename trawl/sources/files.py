@@ -169,3 +169,14 @@ def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str =
         F.lit(" "), e["i"].cast("string"), F.lit(":"), e["v"].cast("string"))), "")
     df.select(F.concat(F.col(label).cast("double").cast("string"), body).alias("value")) \
         .write.mode(mode).text(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    For CPU-heavy jobs over a small or unsplittable input (one large row group, say), a
+    round-robin repartition lets every core work; an input that already has enough
+    splits, as any large table does, is left alone.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
