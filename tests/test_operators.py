@@ -279,3 +279,32 @@ def test_java_split_keeps_inner_empties(spark):
     df = spark.createDataFrame([("a  b ",), ("",)], "s string")
     out = [r["w"] for r in df.select(words("s", drop_empty=False).alias("w")).collect()]
     assert out == [["a", "", "b"], [""]]
+
+
+def test_average_ranks_large_path_matches_window(spark, monkeypatch):
+    from trawl.operators import encoding
+    rng = np.random.default_rng(1)
+    vals = rng.integers(0, 50, 400).tolist()
+    df = spark.createDataFrame([(i, float(v), float(v % 7)) for i, v in enumerate(vals)], "id long, a double, b double")
+    small = {r["id"]: (r["a"], r["b"]) for r in stats.average_ranks(df, ["a", "b"], "id").collect()}
+    monkeypatch.setattr(encoding, "SMALL_DICTIONARY", 3)
+    large = {r["id"]: (r["a"], r["b"]) for r in stats.average_ranks(df.repartition(5), ["a", "b"], "id").collect()}
+    assert small == large
+
+
+def test_frequency_index_large_path_matches_window(spark, monkeypatch):
+    from trawl.operators import encoding
+    rows = [(c,) for c in "abacabdxyzzz"] + [(None,)]
+    df = spark.createDataFrame(rows, "c string")
+    small = sorted((r["c"], r["c_label"]) for r in encoding.frequency_index(df, ["c"]).collect() if r["c"])
+    monkeypatch.setattr(encoding, "SMALL_DICTIONARY", 2)
+    large = sorted((r["c"], r["c_label"]) for r in encoding.frequency_index(df, ["c"]).collect() if r["c"])
+    assert small == large
+    assert dict(small)["a"] == 0.0 and dict(small)["z"] == 1.0 and dict(small)["b"] == 2.0
+
+
+def test_occurrence_number_over_splits(spark):
+    rows = [("x",)] * 7 + [("y",)] * 2
+    df = spark.createDataFrame(rows, "line string").repartition(3)
+    got = sorted((r["line"], r["occurrence"]) for r in windows.occurrence_number(df, ["line"]).collect())
+    assert got == [("x", i) for i in range(1, 8)] + [("y", 1), ("y", 2)]

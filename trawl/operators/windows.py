@@ -140,3 +140,15 @@ def running_total(df: DataFrame, keys: Sequence[str], order: str, col: str, out:
     """Cumulative sum of ``col`` over ``order`` within the key (for already aggregated rows)."""
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumn(out, F.sum(col).over(w))
+
+
+def occurrence_number(df: DataFrame, cols: Sequence[str], out: str = "occurrence") -> DataFrame:
+    """Number equal rows (equal on ``cols``) 1, 2, ... k.
+
+    Equal rows are interchangeable, so only the set of numbers per value matters. They
+    are numbered per (value, input split) and shifted by the counts of the value's earlier
+    splits, so a value repeated in a third of all rows is still spread over the input's
+    tasks. Apply it directly to a scanned input, whose split numbers are stable.
+    """
+    data = df.withColumn("__split", F.spark_partition_id())
+    return sequence_number(data, list(cols), ["__split"], chunk=F.col("__split"), out=out).drop("__split")

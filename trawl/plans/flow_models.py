@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from trawl.operators import matrix
 from trawl.operators.models import classification_metrics, split_flag
+from trawl.operators.windows import occurrence_number
 from trawl.plans.flows import (FEATURE_NAMES, INT_FIELDS, NUMERIC_DIMS, TARGET_IP, flow_features, flows)
 from trawl.session import scratch_path
 
@@ -34,8 +35,8 @@ TRAIN_FRACTION = 0.7
 
 def split_flows(valid: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:
     """Add ``is_train``: a seeded hash of the raw line and its occurrence number among equal lines."""
-    occ = F.row_number().over(Window.partitionBy("line").orderBy("line"))
-    return valid.withColumn("__occ", occ).withColumn("is_train", split_flag(["line", "__occ"], train_fraction, seed)) \
+    numbered = occurrence_number(valid, ["line"], "__occ")
+    return numbered.withColumn("is_train", split_flag(["line", "__occ"], train_fraction, seed)) \
         .drop("__occ").withColumn("label", F.col("label").cast("double"))
 
 

@@ -283,25 +283,22 @@ FROM (SELECT package_num, bytes, CAST(package_num AS DOUBLE) AS x, CAST(bytes AS
 def flow_vector_index(spark: SparkSession, base: str, max_categories: int = 4) -> DataFrame:
     """Recode dimensions with at most ``max_categories`` distinct values as category indexes.
 
-    Distinct values are collected per dimension, but capped at ``max_categories + 1`` per
-    dimension, so the statistics stay bounded whatever the data size. Category order is
-    ascending with 0.0 (when present) first.
+    Distinct (dimension, value) pairs are counted per dimension by aggregation; only the
+    values of dimensions within the limit (at most ``max_categories`` each) are gathered,
+    so nothing unbounded meets in one task. Category order is ascending with 0.0 (when
+    present) first.
     """
     df = _features_only(spark, base)
     n = len(FEATURE_NAMES)
-    cap = max_categories + 1
-    # Per dimension, the smallest `cap` distinct values, found by a bounded aggregation.
-    long = df.select(F.posexplode("features").alias("dim", "v")).distinct()
-    w = Window.partitionBy("dim").orderBy("v")
-    small = (long.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= cap)
-             .groupBy("dim").agg(F.sort_array(F.collect_list("v")).alias("vals")))
-    cats = small.where(F.size("vals") <= max_categories).select(
-        "dim", F.when(F.array_contains("vals", 0.0),
-                      F.concat(F.array(F.lit(0.0)), F.filter("vals", lambda v: v != 0.0))).otherwise(F.col("vals"))
-        .alias("vals"))
+    pairs = df.select(F.posexplode("features").alias("dim", "v")).distinct()
+    small = pairs.groupBy("dim").agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") <= max_categories)
+    vals = pairs.join(F.broadcast(small), "dim").groupBy("dim").agg(F.sort_array(F.collect_list("v")).alias("vals"))
+    cats = vals.select("dim", F.when(F.array_contains("vals", 0.0),
+                                     F.concat(F.array(F.lit(0.0)), F.filter("vals", lambda v: v != 0.0)))
+                       .otherwise(F.col("vals")).alias("vals"))
     table = cats.agg(F.map_from_entries(F.collect_list(F.struct(F.col("dim").cast("int"), "vals"))).alias("m"),
                      F.sort_array(F.collect_list(F.col("dim").cast("int"))).alias("categorical"))
-    out = df.crossJoin(F.broadcast(table))  # one row: at most n small arrays
+    out = df.crossJoin(F.broadcast(table))  # one row: at most n arrays of max_categories values
     indexed = F.array(*[F.when(F.col("m")[i].isNotNull(),
                                (F.array_position(F.col("m")[i], F.col("features")[i]) - 1).cast("double"))
                         .otherwise(F.col("features")[i]) for i in range(n)])
