@@ -132,3 +132,10 @@ def test_token_features_and_regex_tokens(spark):
     gaps = {r["doc_id"]: r["tokens"] for r in documents.regex_tokens(df, True).collect()}
     runs = {r["doc_id"]: r["tokens"] for r in documents.regex_tokens(df, False).collect()}
     assert gaps == runs and gaps[1] == ["the", "quick", "brown", "fox", "naïve", "数据"]
+
+
+def test_flow_text_job_writes_features_and_quarantine(spark, workdir):
+    ok = "02:00:00:00:00:03 10.0.0.6 192.168.60.10 59136 123 93 24645 17 1 2026-03-12 05:44:13"
+    spark.createDataFrame([(ok,), ("broken",), (ok,)], "v string").coalesce(1).write.text(f"{workdir}/in")
+    bad = flows.run_flow_features(spark, f"{workdir}/in", f"{workdir}/out", f"{workdir}/bad")
+    assert bad == 1 and spark.read.parquet(f"{workdir}/out").count() == 2

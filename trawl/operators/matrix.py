@@ -130,3 +130,17 @@ def rows_from_entries(entries: DataFrame, n_cols: int) -> DataFrame:
     per = entries.groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("m"))
     return per.select("i", F.transform(F.sequence(F.lit(0), F.lit(n_cols - 1)),
                                        lambda j: F.coalesce(F.col("m")[j], F.lit(0.0))).alias("x"))
+
+
+def block_gram(entries: DataFrame, n_rows: int, n_cols: int, block_size: int) -> DataFrame:
+    """``AᵀA`` of an entry matrix ``(i, j, value)`` with Spark's distributed block matrices.
+
+    Returns the product's entries ``(i, j, value)`` as a DataFrame (blocks that are
+    stored dense also yield their zero entries).
+    """
+    from pyspark.mllib.common import callMLlibFunc
+    from pyspark.mllib.linalg.distributed import CoordinateMatrix
+    java_matrix = callMLlibFunc("createCoordinateMatrix", entries.select("i", "j", "value"), n_rows, n_cols)
+    a = CoordinateMatrix(java_matrix).toBlockMatrix(block_size, block_size)
+    product = a.transpose().multiply(a).toCoordinateMatrix()
+    return callMLlibFunc("getMatrixEntries", product._java_matrix_wrapper._java_model)

@@ -64,6 +64,17 @@ def quarantine_flow_lines(spark: SparkSession, base: str, out_path: str) -> int:
     return spark.read.text(out_path).count()
 
 
+def run_flow_features(spark: SparkSession, lines_path: str, output_path: str, quarantine_path: str,
+                      target_ip: str = TARGET_IP) -> int:
+    """Read flow summary text files as lines, write the feature rows as Parquet and the
+    malformed lines as text; returns the number of malformed lines."""
+    from trawl.sources.files import read_text
+    good, bad = parse_flow_lines(read_text(spark, lines_path), target_ip)
+    with_feature_vector(good).select(*FEATURE_COLUMNS).write.mode("errorifexists").parquet(output_path)
+    bad.write.mode("errorifexists").text(quarantine_path)
+    return spark.read.text(quarantine_path).count()
+
+
 def with_feature_vector(valid: DataFrame) -> DataFrame:
     """Add ``mac_index``, ``src_ip_index`` (frequency ranks over all valid rows) and ``features``."""
     out = frequency_index(valid, ["mac", "src_ip"], names={"mac": "mac_index", "src_ip": "src_ip_index"})

@@ -201,18 +201,16 @@ def movie_cooccurrence_gram(spark: SparkSession, base: str, block_size: int = 10
 
     Entries are tiled into ``block_size`` blocks and multiplied block by block, so a
     user with many ratings contributes through dense block products, never by listing
-    all pairs of their films.
+    all pairs of their films. Entries enter and leave the block matrix as DataFrames,
+    so no entry passes through Python.
     """
-    from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
-    entries = rating_entries(_ratings(spark, base, ["user_id", "movie_id", "rating", "ts"]))
+    entries = rating_entries(_ratings(spark, base, ["user_id", "movie_id", "rating", "ts"])).persist()
     shape = entries.select("n_rows", "n_cols").first()
     if shape is None:
         return spark.createDataFrame([], "j bigint, k bigint, value double")
-    rdd = entries.select("i", "j", "value").rdd.map(lambda r: MatrixEntry(r[0], r[1], r[2]))
-    a = CoordinateMatrix(rdd, shape["n_rows"], shape["n_cols"]).toBlockMatrix(block_size, block_size)
-    gram = a.transpose().multiply(a).toCoordinateMatrix().entries
-    out = gram.filter(lambda e: e.value != 0.0).map(lambda e: (int(e.i), int(e.j), float(e.value)))
-    return spark.createDataFrame(out, "j bigint, k bigint, value double")
+    gram = matrix.block_gram(entries.select("i", "j", "value"), shape["n_rows"], shape["n_cols"], block_size)
+    return gram.where(F.col("value") != 0.0).select(F.col("i").cast("long").alias("j"),
+                                                     F.col("j").cast("long").alias("k"), "value")
 
 
 MOVIE_COOCCURRENCE_GRAM_SQL = f"""SELECT a.j AS j, b.j AS k, sum(a.value * b.value) AS value
