@@ -27,6 +27,13 @@ def test_flow_classify_quality(spark, sf_mid):
         assert 0 <= r["weighted_f1"] <= 1 and r["target_hits"] <= r["test_rows"]
 
 
+def test_tree_description_is_readable(spark, sf_small):
+    data = flow_models.split_flows(flows.flows(spark, sf_small))
+    model = flow_models.fit_classifier(data.where("is_train"), "decision_tree")
+    text = flow_models.tree_description(model)
+    assert text.startswith("DecisionTreeClassificationModel") and "If (feature" in text
+
+
 def test_boosted_trees_and_scoring(spark, sf_mid, workdir):
     row = flow_models.flow_boosted_trees(spark, sf_mid).first()
     assert row["accuracy"] >= 0.80 and row["auc"] >= 0.85

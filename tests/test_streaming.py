@@ -154,3 +154,15 @@ def test_replay_from_offsets_and_distinct(spark, workdir):
                                      security={"security.protocol": "SASL_PLAINTEXT"})
     assert opts["subscribePattern"] == ".*-log" and opts["kafka.security.protocol"] == "SASL_PLAINTEXT"
     assert opts["startingOffsets"] == '{"gateway-log": {"0": 1}}'
+
+
+def test_timed_trigger_and_memory_sink(spark, workdir):
+    _write_batches(spark, workdir, "word_lines", [_lines(1, ["x,a a"])], LINE_SCHEMA)
+    from trawl.streaming import io as sio
+    from trawl.streaming.windows import running_counts
+    q = sio.start_stream(running_counts(words.parse_lines(sio.stream_table(spark, workdir, "word_lines"))),
+                         f"{workdir}/ck", mode="complete", fmt="memory", path="trigger_test",
+                         processing_time="1 second")
+    q.processAllAvailable()
+    q.stop()
+    assert {r["word"]: r["count"] for r in spark.sql("SELECT * FROM trigger_test").collect()} == {"a": 2}

@@ -72,6 +72,11 @@ def fit_classifier(train: DataFrame, name: str) -> PipelineModel:
     return Pipeline(stages=_prep_stages(k) + [make()]).fit(train)
 
 
+def tree_description(model: PipelineModel) -> str:
+    """Readable if-else form of a fitted tree pipeline's final model."""
+    return model.stages[-1].toDebugString
+
+
 def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
     pred = model.transform(test)
     hits = pred.agg(F.count(F.when((F.col("label") == 0) & (F.col("prediction") == 0), 1)).alias("target_hits"))

@@ -68,6 +68,18 @@ def kafka_options(servers: str, topics: Sequence[str] | None = None, pattern: st
     return opts
 
 
+def socket_stream(spark: SparkSession, host: str, port: int, include_timestamp: bool = False) -> DataFrame:
+    """Text lines from a TCP socket (a client of an existing server), optionally with arrival time.
+
+    Meant for demonstrations: the socket source keeps no offsets, so it cannot recover
+    after a failure. Production jobs read a message bus or files.
+    """
+    reader = spark.readStream.format("socket").option("host", host).option("port", str(port))
+    if include_timestamp:
+        reader = reader.option("includeTimestamp", "true")
+    return reader.load().withColumnRenamed("value", "line")
+
+
 def kafka_stream(spark: SparkSession, **kwargs) -> DataFrame:
     """Envelope stream from Kafka (needs the Kafka connector on the classpath)."""
     return spark.readStream.format("kafka").options(**kafka_options(**kwargs)).load()
@@ -90,15 +102,32 @@ def run_available(df: DataFrame, checkpoint: str, mode: str = "append",
     Output goes to ``batch_fn`` (``foreachBatch``) or to a file sink at ``path``.
     Restarting with the same checkpoint resumes after the last committed batch.
     """
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if batch_fn is not None:
-        q = writer.foreachBatch(batch_fn).start()
-    else:
-        q = writer.format(fmt).option("path", path).start()
+    q = start_stream(df, checkpoint, mode, batch_fn=batch_fn, path=path, fmt=fmt, available_now=True)
     q.awaitTermination()
     return q
 
 
+def start_stream(df: DataFrame, checkpoint: str, mode: str = "append",
+                 batch_fn: Callable[[DataFrame, int], None] | None = None, path: str | None = None,
+                 fmt: str = "parquet", processing_time: str | None = None, available_now: bool = False
+                 ) -> StreamingQuery:
+    """Start a checkpointed streaming query with a timed trigger (``processing_time``, for
+    example ``"5 seconds"``) or over what is available now; returns the running query."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    if batch_fn is not None:
+        return writer.foreachBatch(batch_fn).start()
+    if fmt == "memory":
+        # the in-memory table is named by ``path``
+        return writer.format("memory").queryName(path or "stream").start()
+    if fmt == "console":
+        return writer.format("console").start()
+    return writer.format(fmt).option("path", path).start()
+
+
 def batch_log_writer(root: str, extra: Callable[[DataFrame, int], None] | None = None
                      ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch to ``root/batch_id=<n>``, overwriting on replay."""
