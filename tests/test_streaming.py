@@ -166,3 +166,17 @@ def test_timed_trigger_and_memory_sink(spark, workdir):
     q.processAllAvailable()
     q.stop()
     assert {r["word"]: r["count"] for r in spark.sql("SELECT * FROM trigger_test").collect()} == {"a": 2}
+
+
+def test_token_stream_and_inventory_restart_without_repeats(spark, workdir):
+    b1 = _records("gateway-log", 0, 0, [_value("2026-03-01 00:00:01", "m1", "m2", "1.1.1.1", "2.2.2.2")])
+    _write_batches(spark, workdir, "device_log", [b1], ENV_SCHEMA)
+    tokens_root, inv_root = f"{workdir}/tok", f"{workdir}/inv"
+    assert devices.stream_tokens(spark, workdir, root=tokens_root).count() == 10
+    devices.device_inventory(spark, workdir, root=inv_root).collect()
+    b2 = _records("gateway-log", 0, 1, [_value("2026-03-01 00:00:07", "m2", "m9", "2.2.2.7", "9.9.9.9")])
+    _write_batches(spark, workdir, "device_log", [b2], ENV_SCHEMA)
+    again = devices.stream_tokens(spark, workdir, root=tokens_root)
+    assert again.count() == 20 and again.select("offset", "pos").distinct().count() == 20
+    inv = {r["mac"]: r for r in devices.device_inventory(spark, workdir, root=inv_root).collect()}
+    assert inv["m2"]["latest_ip"] == "2.2.2.7" and inv["m2"]["first_seen"].second == 1 and "m9" in inv

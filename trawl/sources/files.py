@@ -22,8 +22,11 @@ def read_table(spark: SparkSession, base: str, name: str,
     """Read the Parquet table ``name`` under ``base``.
 
     Timestamps without a zone are read as UTC instants, since watermarks and
-    epoch conversions need zoned timestamps.
+    epoch conversions need zoned timestamps; calendar fields (days, hours, months) are
+    UTC, so the session clock is set to UTC.
     """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(base, name))
     if columns:
         df = df.select(*columns)
