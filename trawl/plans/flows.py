@@ -165,8 +165,7 @@ FLOW_PEARSON_CORR_SQL = VALID_FLOWS_SQL + " " + _corr_sql("v")
 
 def flow_spearman_corr(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of average ranks (ties share their mean rank)."""
-    rows = flows(spark, base).withColumn("__id", F.monotonically_increasing_id())
-    ranked = stats.average_ranks(rows, NUMERIC_DIMS, "__id")
+    ranked = stats.average_ranks(flows(spark, base), NUMERIC_DIMS)
     return stats.pearson_matrix(ranked, NUMERIC_DIMS)
 
 
