@@ -48,14 +48,14 @@ SELECT topic, partition, "offset", p[1] AS event_time, p[6] AS smac, p[7] AS dma
 def device_event_sequence(spark: SparkSession, base: str) -> DataFrame:
     """Position of each record within its device by event time (then topic, partition, offset).
 
-    Numbered per (device, day) and shifted by the device's earlier days, so a busy device
+    Numbered per (device, hour) and shifted by the device's earlier hours, so a busy device
     is spread over many tasks.
     """
     env = read_table(spark, base, "device_log", ["value", "topic", "partition", "offset"])
     df = with_fields(env).withColumn("event_time", parse_datetime("event_time")) \
         .where(F.col("device").isNotNull() & F.col("event_time").isNotNull())
     seq = sequence_number(df, ["device"], ["event_time", "topic", "partition", "offset"],
-                          chunk=F.to_date("event_time"))
+                          chunk=F.date_trunc("hour", "event_time"))
     return seq.select("device", "seq", "event_time", "topic", "partition", "offset")
 
 
