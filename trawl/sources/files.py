@@ -174,12 +174,15 @@ def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str =
         .write.mode(mode).text(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None = None) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     For CPU-heavy jobs over a small or unsplittable input (one large row group, say), a
-    round-robin repartition lets every core work; an input that already has enough
-    splits, as any large table does, is left alone.
+    repartition lets every core work; with ``keys`` it hash-partitions on them, so a
+    later aggregation whose keys include them needs no further shuffle. An input that
+    already has enough splits, as any large table does, is left alone.
     """
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *keys) if keys else df.repartition(n)
