@@ -79,7 +79,7 @@ def test_flow_lines_parse_and_quarantine(spark, workdir):
 
 
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written out for the test (signed result)."""
+    """Plain MurmurHash3 x86 32-bit, written out for the test (signed result)."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4

@@ -131,7 +131,7 @@ def flow_boosted_trees(spark: SparkSession, base: str, target_ip: str = TARGET_I
 
 
 def flow_logistic_binary(spark: SparkSession, base: str, target_ip: str = TARGET_IP) -> DataFrame:
-    """Binary logistic regression on standardised features (reference regularisation)."""
+    """Binary logistic regression on standardised features (regularisation 0.3, elastic-net mixing 0.8)."""
     data = split_flows(flows(spark, base, target_ip))
     train, test = data.where("is_train"), data.where("NOT is_train")
     lr = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="binomial")
