@@ -14,6 +14,7 @@ from trawl import schemas
 
 
 def _packets(spark, rows):
+    """Made-up capture rows for the test (missing trailing fields are null)."""
     full = [tuple(list(r) + [None] * (17 - len(r))) for r in rows]
     return spark.createDataFrame(full, schemas.PACKETS)
 

@@ -10,6 +10,7 @@ from trawl.sources import jdbc
 
 
 def test_flatten_telemetry_odd_bodies(spark):
+    # made-up uploads for the test, including a deliberately truncated body
     good = {"type": 1, "mac": "m", "pid": "9", "tt": 100, "st": 101,
             "data": [{"p": 6, "h": [1, 2, 3, 4], "d": [[0, 10, 100, 60, 1, 0], [1, 11, 101, 61]]},
                      {"p": 17, "h": [5, 6], "d": [[0, 1, 2, 3]]}]}
@@ -27,6 +28,7 @@ def test_flatten_telemetry_odd_bodies(spark):
 
 
 def test_change_values_odd_elements(spark):
+    # made-up change records for the test, one deliberately truncated
     payload = {"beforeImages": None, "afterImages": [
         {"precision": 4, "value": "12"}, None, {"type": "ENUM", "value": "PAID"},
         {"charset": "utf8", "value": {"bytes": "  café ★ "}}, {"timestamp": 1, "millis": 2},
@@ -39,6 +41,7 @@ def test_change_values_odd_elements(spark):
 
 
 def test_remark_items_and_totals(spark):
+    # made-up settlement remarks for the test
     remark = ("Fee:0.00; OrderDesc:1|2|优选%22#2#Trail Bottle 750ml^CNY137.58^10#果风^CNY12.50^3"
               "#Bad^CNY 1.00^1#Case (Pro)+^CNY0.56^1|; PayRef:1;")
     df = spark.createDataFrame([(1, remark), (2, "OrderDesc:2|1|ShopHub%1#0#|;")], "remark_id long, remark string")
@@ -51,6 +54,7 @@ def test_remark_items_and_totals(spark):
 
 
 def test_catalogue_lines(spark):
+    # made-up catalogue lines for the test
     lines = ["1|Heat (Le Film): Part II (1995)|14-Mar-1995||http://x.example/t?Heat%20(1995)|" + "|".join("01" * 9 + "1"),
              "2|No Year|01-Jan-1990||http://x.example/a (1990)|" + "|".join(["0"] * 19),
              "3|Blank Date (2001)|||http://x.example/b (2001)(2002) tail|0|1",
@@ -66,6 +70,7 @@ def test_catalogue_lines(spark):
 
 
 def test_flow_lines_parse_and_quarantine(spark, workdir):
+    # made-up flow lines for the test, some deliberately malformed
     ok = "02:00:00:00:00:03 10.0.0.6 192.168.60.10 59136 123 93 24645 17 1 2026-03-12 05:44:13"
     lines = [ok, "  " + ok.replace(" 123 ", "  123 ") + "\r", ok.replace("59136", "-"), "short line", "",
              ok.replace("192.168.60.10", "10.9.9.9")]
@@ -135,6 +140,7 @@ def test_token_features_and_regex_tokens(spark):
 
 
 def test_flow_text_job_writes_features_and_quarantine(spark, workdir):
+    # made-up flow lines for the test
     ok = "02:00:00:00:00:03 10.0.0.6 192.168.60.10 59136 123 93 24645 17 1 2026-03-12 05:44:13"
     spark.createDataFrame([(ok,), ("broken",), (ok,)], "v string").coalesce(1).write.text(f"{workdir}/in")
     bad = flows.run_flow_features(spark, f"{workdir}/in", f"{workdir}/out", f"{workdir}/bad")

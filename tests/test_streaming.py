@@ -113,12 +113,14 @@ ENV_SCHEMA = ("key binary, value binary, topic string, partition int, offset lon
 
 
 def _records(topic, part, first_offset, values):
+    """Made-up message envelopes for the test."""
     t0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
     return [(None, v.encode(), topic, part, first_offset + i, t0 + dt.timedelta(seconds=first_offset + i), 0)
             for i, v in enumerate(values)]
 
 
 def _value(t, smac, dmac, sip, dip):
+    """A made-up device log record for the test."""
     return "\u0001".join([t, "dev", "conn", "v1", "1", smac, dmac, sip, dip, "10"])
 
 
