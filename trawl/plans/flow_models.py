@@ -84,13 +84,27 @@ def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
 
 
 def flow_classify(spark: SparkSession, base: str, target_ip: str = TARGET_IP) -> DataFrame:
-    """Held-out quality of four classifiers telling target-server flows from other flows."""
+    """Held-out quality of four classifiers telling target-server flows from other flows.
+
+    The indexers are fitted once and each projection size once, on training rows; the
+    projected training rows are kept for the models that share them.
+    """
     data = split_flows(flows(spark, base, target_ip)).persist()
     train, test = data.where("is_train"), data.where("NOT is_train")
+    index = Pipeline(stages=_prep_stages(None, normalize=False)[:2]).fit(train)
+    indexed_train, indexed_test = index.transform(train), index.transform(test)
+    projections = {}
     results = []
-    for name in CLASSIFIERS:
-        model = fit_classifier(train, name)
-        results.append(evaluate(model, test).select(F.lit(name).alias("model"), "*"))
+    for name, (make, k) in CLASSIFIERS.items():
+        if k not in projections:
+            proj = Pipeline(stages=[PCA(k=min(k, len(FEATURE_NAMES)), inputCol="raw_features", outputCol="pca"),
+                                    Normalizer(p=2.0, inputCol="pca", outputCol="features")]).fit(indexed_train)
+            projections[k] = (proj, proj.transform(indexed_train).persist())
+        proj, projected_train = projections[k]
+        model = make().fit(projected_train)
+        pred = model.transform(proj.transform(indexed_test))
+        hits = pred.agg(F.count(F.when((F.col("label") == 0) & (F.col("prediction") == 0), 1)).alias("target_hits"))
+        results.append(classification_metrics(pred).crossJoin(hits).select(F.lit(name).alias("model"), "*"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
