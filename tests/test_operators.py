@@ -309,3 +309,67 @@ def test_occurrence_number_over_splits(spark):
     df = spark.createDataFrame(rows, "line string").repartition(3)
     got = sorted((r["line"], r["occurrence"]) for r in windows.occurrence_number(df, ["line"]).collect())
     assert got == [("x", i) for i in range(1, 8)] + [("y", 1), ("y", 2)]
+
+
+def test_scalings_quantiles_and_imputation_known_answers(spark):
+    one = spark.createDataFrame([([0.1, -8.0],), ([1.1, -4.0],), ([10.1, 8.0],)], "v array<double>")
+    out = features.vector_scalings(one, "v", 2).orderBy(F.col("v")[0]).collect()
+    assert [r["minmax"][0] for r in out] == pytest.approx([0.0, 0.1, 1.0])
+    assert [r["maxabs"][1] for r in out] == pytest.approx([-1.0, -0.5, 1.0])
+    q = spark.createDataFrame([(v,) for v in [18.0, 19.0, 8.0, 5.0, 2.2]], "x double")
+    got = {r["x"]: r["bucket"] for r in features.quantile_buckets(q, "x", 3).collect()}
+    assert got == {18.0: 2.0, 19.0: 2.0, 8.0: 1.0, 5.0: 1.0, 2.2: 0.0}
+    imp = spark.createDataFrame([(v,) for v in [1.0, 2.0, float("nan"), 4.0, 5.0]], "a double")
+    filled = [r["a_filled"] for r in features.impute(imp, "a").collect()]
+    assert filled == [1.0, 2.0, 3.0, 4.0, 5.0]
+    marker = [r["a_filled"] for r in features.impute(imp, "a", missing=1.0).collect()]
+    # with a marker, the marker is replaced and NaN is kept
+    assert marker[0] == pytest.approx(11 / 3) and math.isnan(marker[2])
+
+
+def test_frequency_order_and_unseen_known_answer(spark):
+    from trawl.plans.media import index_with_unseen
+    df = spark.createDataFrame([(c,) for c in ["a", "b", "c", "a", "a", "c"]], "c string")
+    d = dict((r["c"], r["idx"]) for r in index_with_unseen(df, "c", "idx").collect())
+    assert d == {"a": 0.0, "c": 1.0, "b": 2.0}
+    probe = spark.createDataFrame([("a",), ("zz",), (None,)], "c string")
+    from trawl.operators.encoding import frequency_dictionary
+    fd = frequency_dictionary(df, "c", "idx")
+    n = fd.count()
+    got = probe.join(fd, "c", "left").select("c", F.coalesce("idx", F.lit(float(n))).alias("i")).collect()
+    assert sorted((r["c"] or "", r["i"]) for r in got) == [("", 3.0), ("a", 0.0), ("zz", 3.0)]
+
+
+def test_idf_known_answer(spark):
+    from trawl.plans.documents import tf_idf
+    docs = spark.createDataFrame([(1, "solo shared"), (2, "shared x"), (3, "y")], "doc_id long, text string")
+    idf = {r["term"]: r["idf"] for r in tf_idf(docs).collect()}
+    assert idf["solo"] == pytest.approx(0.693147, abs=1e-6) and idf["shared"] == pytest.approx(0.287682, abs=1e-6)
+
+
+def test_purchase_summary_known_answer(spark):
+    from trawl.plans.media import summarize_purchases
+    rows = [("John", "iPhone Cover", 9.99), ("John", "Headphones", 5.49), ("Jack", "iPhone Cover", 9.99),
+            ("Jill", "Samsung Galaxy Cover", 8.95), ("Bob", "iPad Cover", 5.49)]
+    s = summarize_purchases(spark.createDataFrame(rows, "user_name string, product string, price double")).first()
+    assert (s["purchases"], s["buyers"], str(s["revenue"])) == (5, 4, "39.91")
+    assert (s["best_seller"], s["best_seller_count"]) == ("iPhone Cover", 2)
+    tie = [("u", "b", 1.0), ("u", "a", 1.0)]
+    t = summarize_purchases(spark.createDataFrame(tie, "user_name string, product string, price double")).first()
+    assert t["best_seller"] == "a"
+
+
+def test_global_agg_known_answer(spark):
+    df = spark.createDataFrame([(18,), (20,), (22,), (None,), (26,)], "age int")
+    g = relational.global_agg(df, "age").first()
+    assert (g["rows"], g["non_null"], g["sum"]) == (5, 4, 86)
+
+
+def test_one_hot_drops_last_category(spark):
+    from trawl.plans import media
+    df = spark.createDataFrame([(1, "x"), (2, "x"), (3, "y"), (4, "z")], "user_id long, gender string")
+    idx = media.index_with_unseen(df, "gender", "gender_index")
+    slots = F.sequence(F.lit(0), F.col("__n").cast("int") - 2)
+    vec = F.transform(slots, lambda s: F.when(s.cast("double") == F.col("gender_index"), 1.0).otherwise(0.0))
+    got = {r["gender"]: r["v"] for r in idx.select("gender", vec.alias("v")).collect()}
+    assert got["z"] == [0.0, 0.0] and got["x"] == [1.0, 0.0] and got["y"] == [0.0, 1.0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trawl.functions.fields import with_computed
 from trawl.operators import stats
 from trawl.operators.encoding import frequency_index
-from trawl.operators.features import bucket_expr
+from trawl.operators.features import bucket_expr, quantile_buckets, vector_scalings
 from trawl.sources.files import read_libsvm, read_table, write_libsvm
 from trawl.session import scratch_path
 
@@ -182,16 +182,7 @@ def flow_chi2_features(spark: SparkSession, base: str) -> DataFrame:
 def flow_bytes_quantile_buckets(spark: SparkSession, base: str, buckets: int = 3,
                                 relative_error: float = 0.0005) -> DataFrame:
     """Equal-frequency buckets of flow bytes from approximate quantiles (one pass to learn splits)."""
-    valid = flows(spark, base)
-    probs = [i / buckets for i in range(1, buckets)]
-    qs = valid.agg(F.percentile_approx(F.col("bytes").cast("double"), probs,
-                                       int(1 / relative_error)).alias("q"))
-    # Splits: -inf, distinct quantiles, +inf; the bucket is the number of splits <= value.
-    splits = qs.select(F.array_distinct(F.col("q")).alias("q"))
-    out = valid.crossJoin(F.broadcast(splits))
-    x = F.col("bytes").cast("double")
-    bucket = F.size(F.filter("q", lambda s: s <= x)).cast("double")
-    return out.select("bytes", F.when(x.isNull(), None).otherwise(bucket).alias("bucket"))
+    return quantile_buckets(flows(spark, base).select("bytes"), "bytes", buckets, relative_error)
 
 
 def flow_sql_transform(spark: SparkSession, base: str) -> DataFrame:
@@ -228,22 +219,9 @@ def _features_only(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flow_scaled_features(spark: SparkSession, base: str) -> DataFrame:
-    """Features scaled by sample standard deviation, to the unit range and by maximum magnitude."""
-    df = _features_only(spark, base)
-    n = len(FEATURE_NAMES)
-    aggs = []
-    for i in range(n):
-        x = F.col("features")[i]
-        aggs += [F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.max(F.abs(x)).alias(f"ma{i}")]
-    st = F.broadcast(df.agg(*aggs))  # one row of per-dimension statistics
-    out = df.crossJoin(st)
-    x = lambda i: F.col("features")[i]
-    standard = F.array(*[F.when(F.col(f"sd{i}") == 0, 0.0).otherwise(x(i) / F.col(f"sd{i}")) for i in range(n)])
-    minmax = F.array(*[F.when(F.col(f"hi{i}") == F.col(f"lo{i}"), 0.5)
-                       .otherwise((x(i) - F.col(f"lo{i}")) / (F.col(f"hi{i}") - F.col(f"lo{i}"))) for i in range(n)])
-    maxabs = F.array(*[F.when(F.col(f"ma{i}") == 0, 0.0).otherwise(x(i) / F.col(f"ma{i}")) for i in range(n)])
-    return out.select("features", standard.alias("standard"), minmax.alias("minmax"), maxabs.alias("maxabs"))
+    """Features scaled by sample standard deviation, to the unit range and by maximum absolute value."""
+    df = _features_only(spark, base).select("features")
+    return vector_scalings(df, "features", len(FEATURE_NAMES))
 
 
 # Element-wise weights applied before normalising (damps packet and byte counts).

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trawl.operators import matrix, relational, stats
 from trawl.operators.encoding import frequency_dictionary
+from trawl.operators.features import impute
 from trawl.operators.joins import pair_join
 from trawl.operators.models import regression_metrics, sparse_entries, split_flag
 from trawl.session import scratch_path
@@ -420,17 +421,7 @@ FROM viewers JOIN d ON viewers.gender = d.k
 def viewer_age_impute(spark: SparkSession, base: str, strategy: str = "mean") -> DataFrame:
     """Missing ages (null or NaN) filled with the mean, or the lower median, of the known ages."""
     v = _viewers(spark, base, ["user_id", "age"])
-    x = F.col("age").cast("double")
-    known = v.where(x.isNotNull() & ~F.isnan(x))
-    if strategy == "mean":
-        fill = known.agg(F.avg(x).alias("__fill"))
-    elif strategy == "median":
-        fill = known.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY CAST(age AS DOUBLE))").alias("__fill"))
-    else:
-        raise ValueError("strategy must be 'mean' or 'median'")
-    out = v.crossJoin(F.broadcast(fill))  # one row
-    missing = x.isNull() | F.isnan(x)
-    return out.select("user_id", "age", F.when(missing, F.col("__fill")).otherwise(x).alias("age_filled"))
+    return impute(v, "age", strategy).select("user_id", "age", "age_filled")
 
 
 VIEWER_AGE_IMPUTE_SQL = """SELECT user_id, age, CAST(coalesce(age, (SELECT avg(age) FROM viewers)) AS DOUBLE) AS age_filled
