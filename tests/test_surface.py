@@ -128,3 +128,13 @@ def test_row_matrix_shapes(spark):
     e = matrix.row_entries(df, "x", "idx")
     back = {r["i"]: r["x"] for r in matrix.rows_from_entries(e, 2).collect()}
     assert back == {1: [1.0, 2.0], 2: [3.0, 4.0]}
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf_small, workdir, capsys):
+    from trawl.__main__ import jobs, main
+    registry = jobs()
+    assert "capture.packet_intervals" in registry and "words.stream_running_counts" in registry
+    main(["--list"])
+    assert "media.rating_stats" in capsys.readouterr().out
+    main(["media.rating_stats", sf_small, f"{workdir}/stats", "--format", "json"])
+    assert spark.read.json(f"{workdir}/stats").first()["ratings"] > 0
