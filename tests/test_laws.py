@@ -221,3 +221,26 @@ def test_word2vec_laws(spark, folder):
         seen[key] = r["vector"]
         if len(key) == 0:
             assert list(r["vector"]) == [0.0, 0.0, 0.0]
+
+
+def test_split_shares_at_larger_scale(spark):
+    base = os.path.join(DATA_DIR, "sf0.1")
+    parts = media.ratings_train_test_split(spark, base).groupBy("part").count().collect()
+    total = sum(r["count"] for r in parts)
+    assert total >= 10000
+    share = {r["part"]: r["count"] / total for r in parts}
+    assert abs(share[0] - 0.6) <= 0.02 and abs(share[1] - 0.4) <= 0.02
+
+
+def test_empty_inputs(spark, workdir):
+    from trawl import schemas
+    from trawl.operators import windows as w
+    empty_packets = spark.createDataFrame([], schemas.PACKETS)
+    assert capture.intervals(empty_packets).count() == 0
+    assert w.trailing_count(empty_packets.withColumn("ts", F.col("time")), ["smac"], "ts", 10).count() == 0
+    env = spark.createDataFrame([], schemas.ENVELOPE)
+    assert devices.inventory(env).count() == 0
+    lines = spark.createDataFrame([], "line_id long, arrival timestamp, channel string, line string")
+    assert words.word_count(lines).count() == 0
+    good, bad = flows.parse_flow_lines(spark.createDataFrame([], "line string"))
+    assert good.count() == 0 and bad.count() == 0
