@@ -1,7 +1,5 @@
 """JDBC exchange against an embedded in-memory database (no server, visible only to this process)."""
 
-from pyspark.sql import functions as F
-
 from trawl.plans import edits, media
 from trawl.sources import jdbc
 

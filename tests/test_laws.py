@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import DATA_DIR
 from trawl.operators.stats import chi2_sf
-from trawl.plans import capture, devices, documents, edits, embeddings, flows, media, words
+from trawl.plans import capture, devices, documents, embeddings, flows, media, words
 
 FOLDERS = ["sf0.001", "odd"]
 

@@ -3,10 +3,8 @@
 import json
 import struct
 
-from pyspark.sql import functions as F
 
 from trawl.plans import documents, flows, records
-from trawl.sources import jdbc
 
 
 def test_flatten_telemetry_odd_bodies(spark):

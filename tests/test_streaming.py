@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from trawl.plans import devices, edits, words
 from trawl.sources import jdbc

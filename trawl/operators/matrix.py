@@ -8,8 +8,6 @@ Gramian is ever brought to the driver, for an eigen-decomposition.
 
 from __future__ import annotations
 
-from typing import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -9,13 +9,12 @@ in one task whole.
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawl import schemas
-from trawl.functions.fields import bucket_of, date_parts, epoch_micros, fill_text, utc_day
+from trawl.functions.fields import bucket_of, epoch_micros, utc_day
 from trawl.operators import relational, stats, windows
 from trawl.operators.encoding import frequency_index
 from trawl.operators.joins import bounded_cross_join, range_join

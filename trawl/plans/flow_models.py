@@ -8,9 +8,6 @@ reproducible and independent of partitioning.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
@@ -19,14 +16,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvalu
 from pyspark.ml.feature import (IndexToString, Normalizer, PCA, StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trawl.operators import matrix
 from trawl.operators.models import classification_metrics, split_flag
 from trawl.operators.windows import occurrence_number
-from trawl.plans.flows import (FEATURE_NAMES, INT_FIELDS, NUMERIC_DIMS, TARGET_IP, flow_features, flows)
+from trawl.plans.flows import FEATURE_NAMES, NUMERIC_DIMS, TARGET_IP, flow_features, flows
 from trawl.session import scratch_path
 
 SEED = 11

@@ -8,14 +8,13 @@ apart so they can be counted or written to a quarantine folder.
 from __future__ import annotations
 
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawl.functions.fields import with_computed
 from trawl.operators import stats
 from trawl.operators.encoding import frequency_index
-from trawl.operators.features import bucket_expr, quantile_buckets, vector_scalings
+from trawl.operators.features import quantile_buckets, vector_scalings
 from trawl.sources.files import read_libsvm, read_table, write_libsvm
 from trawl.session import scratch_path
 
