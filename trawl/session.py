@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock, adaptive execution with skew-join
-# splitting, Arrow for the few Python stages, and no web UI.
+# splitting, Arrow for the few Python stages, no web UI, and stream state kept in RocksDB
+# (off-heap, spilled to local disk, snapshotted to the checkpoint) so keyed state can
+# outgrow executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
