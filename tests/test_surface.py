@@ -138,3 +138,11 @@ def test_command_line_lists_and_runs_jobs(spark, sf_small, workdir, capsys):
     assert "media.rating_stats" in capsys.readouterr().out
     main(["media.rating_stats", sf_small, f"{workdir}/stats", "--format", "json"])
     assert spark.read.json(f"{workdir}/stats").first()["ratings"] > 0
+
+
+def test_string_parts(spark):
+    row = spark.createDataFrame([(" ab12c ",)], "t string").select(
+        fields.string_parts("t", 2, 3, "x:").alias("s")).first()["s"]
+    assert (row["part"], row["trimmed"], row["prefixed"], row["length"], row["no_digits"]) == \
+        ("ab1", "ab12c", "x: ab12c ", 7, " abc ")
+    assert row["chars"] == [" ", "a", "b", "1", "2", "c", " "]

@@ -144,3 +144,13 @@ def with_computed(df, name: str, expr: Column):
     one-element ``inline`` generator materialises it as a plain column.
     """
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
+def string_parts(text: str | Column, start: int = 1, length: int = 3, prefix: str = "") -> Column:
+    """Common string derivations in one record: a substring (1-based), the trimmed text,
+    the prefixed text, its length, the text without digits and its characters."""
+    t = col_of(text)
+    return F.struct(F.substring(t, start, length).alias("part"), F.trim(t).alias("trimmed"),
+                    F.concat(F.lit(prefix), t).alias("prefixed"), F.length(t).alias("length"),
+                    F.regexp_replace(t, "[0-9]", "").alias("no_digits"),
+                    F.filter(F.split(t, ""), lambda c: c != "").alias("chars"))
