@@ -244,3 +244,77 @@ def test_empty_inputs(spark, workdir):
     assert words.word_count(lines).count() == 0
     good, bad = flows.parse_flow_lines(spark.createDataFrame([], "line string"))
     assert good.count() == 0 and bad.count() == 0
+
+
+@pytest.mark.parametrize("job,size,slide,delay,append", [
+    (words.stream_tumbling_counts, 5, 5, 0, True),
+    (words.late_data_counts, 3, 3, 10, True),
+    (words.stream_sliding_counts, 600, 120, 120, False)])
+def test_event_time_windows_over_many_batches(spark, workdir, job, size, slide, delay, append):
+    """Lines arrive in micro-batches in line_id order, a new batch starting at every late
+    line, so the watermark of the batch before really drops it."""
+    src = pd.read_parquet(os.path.join(DATA_DIR, "sf0.01", "word_lines.parquet")).sort_values("line_id")
+    parsed = {lid: t for lid, t, _ in _parsed_lines_from(src)}
+    starts, w_max = [0], None
+    for pos, lid in enumerate(src.line_id):
+        t = parsed.get(lid)
+        if t is None:
+            continue
+        if w_max is not None and t < w_max - pd.Timedelta(seconds=delay) and pos > starts[-1]:
+            starts.append(pos)
+        w_max = t if w_max is None or t > w_max else w_max
+    folder = os.path.join(workdir, "word_lines.parquet")
+    os.makedirs(folder)
+    bounds_at = starts + [len(src)]
+    for i in range(len(starts)):
+        src.iloc[bounds_at[i]:bounds_at[i + 1]].to_parquet(os.path.join(folder, f"part-{i:03d}.parquet"), index=False)
+    out = job(spark, workdir, root=f"{workdir}/run", max_files_per_trigger=1)
+    dropped = None
+    if isinstance(out, tuple):
+        out, dropped = out
+    lines = _parsed_lines_from(src)
+    bounds, watermark = _bounds_of(lines, size, slide, delay)
+    got = {(int(r["window_start"].timestamp()), r["word"]): r["count"] for r in out.collect()}
+    for (s, w), c in got.items():
+        nl, tot = bounds[(s, w)]
+        assert nl <= c <= tot
+    for (s, w), (nl, _) in bounds.items():
+        if nl > 0 and (not append or s + size <= watermark):
+            assert (s, w) in got
+    if dropped is not None:
+        late = sum(1 for i, (_, t, _) in enumerate(lines)
+                   if any(t2 > t + pd.Timedelta(seconds=delay) for _, t2, _ in lines[:i]))
+        assert 0 <= dropped <= late
+        assert dropped > 0
+
+
+def _parsed_lines_from(df):
+    out = []
+    for _, r in df.iterrows():
+        line = r["line"]
+        if "," not in line:
+            continue
+        prefix, text = line.split(",", 1)
+        if prefix.isdigit() and prefix.isascii():
+            t = pd.Timestamp(int(prefix), unit="ms")
+        else:
+            t = pd.to_datetime(prefix, format="%Y-%m-%d %H:%M:%S", errors="coerce")
+            if pd.isna(t):
+                continue
+        out.append((r["line_id"], t, [w for w in text.split(" ") if w]))
+    return out
+
+
+def _bounds_of(lines, size_s, slide_s, delay_s):
+    bounds, w_max = {}, None
+    for _, t, ws in lines:
+        late = w_max is not None and t < w_max - pd.Timedelta(seconds=delay_s)
+        secs = int(t.value // 10**9)
+        first = (secs // slide_s) * slide_s
+        for s in range(first - size_s + slide_s, first + 1, slide_s):
+            if s <= secs < s + size_s:
+                for w in ws:
+                    nl, tot = bounds.get((s, w), (0, 0))
+                    bounds[(s, w)] = (nl + (0 if late else 1), tot + 1)
+        w_max = t if w_max is None or t > w_max else w_max
+    return bounds, int(w_max.value // 10**9) - delay_s
