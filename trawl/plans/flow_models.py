@@ -83,22 +83,30 @@ def flow_classify(spark: SparkSession, base: str, target_ip: str = TARGET_IP) ->
     """Held-out quality of four classifiers telling target-server flows from other flows.
 
     The indexers are fitted once and each projection size once, on training rows; the
-    projected training rows are kept for the models that share them.
+    projected training rows are kept for the models that share them, and the four
+    independent models are fitted concurrently (Spark runs their jobs side by side).
     """
+    from concurrent.futures import ThreadPoolExecutor
     data = split_flows(flows(spark, base, target_ip)).persist()
     train, test = data.where("is_train"), data.where("NOT is_train")
     index = Pipeline(stages=_prep_stages(None, normalize=False)[:2]).fit(train)
     indexed_train, indexed_test = index.transform(train), index.transform(test)
     projections = {}
-    results = []
-    for name, (make, k) in CLASSIFIERS.items():
+    for _, k in CLASSIFIERS.values():
         if k not in projections:
             proj = Pipeline(stages=[PCA(k=min(k, len(FEATURE_NAMES)), inputCol="raw_features", outputCol="pca"),
                                     Normalizer(p=2.0, inputCol="pca", outputCol="features")]).fit(indexed_train)
             projections[k] = (proj, proj.transform(indexed_train).persist())
-        proj, projected_train = projections[k]
-        model = make().fit(projected_train)
-        pred = model.transform(proj.transform(indexed_test))
+
+    def fit(name: str):
+        make, k = CLASSIFIERS[name]
+        return name, make().fit(projections[k][1])
+
+    with ThreadPoolExecutor(max_workers=len(CLASSIFIERS)) as pool:
+        fitted = dict(pool.map(fit, CLASSIFIERS))
+    results = []
+    for name, (_, k) in CLASSIFIERS.items():
+        pred = fitted[name].transform(projections[k][0].transform(indexed_test))
         hits = pred.agg(F.count(F.when((F.col("label") == 0) & (F.col("prediction") == 0), 1)).alias("target_hits"))
         results.append(classification_metrics(pred).crossJoin(hits).select(F.lit(name).alias("model"), "*"))
     out = results[0]
