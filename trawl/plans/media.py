@@ -356,6 +356,18 @@ def viewer_keyed_scan(spark: SparkSession, base: str) -> DataFrame:
 VIEWER_KEYED_SCAN_SQL = "SELECT user_id, age, zip FROM viewers WHERE age >= 18"
 
 
+def viewer_keyed_scan_in_database(spark: SparkSession, base: str, url: str | None = None,
+                                  table: str = "VIEWERS") -> DataFrame:
+    """The same scan against a database table; the filter and column list run in the database.
+
+    Without ``url`` the viewers are first stored in an embedded in-memory database.
+    """
+    if url is None:
+        url = jdbc.embedded_url()
+        load_viewers_into(spark, base, url, table)
+    return jdbc.keyed_scan(spark, url, table, ["user_id", "age", "zip"], F.col("age") >= 18)
+
+
 def viewer_cell_scan(spark: SparkSession, base: str, start: str = "2", stop: str = "5") -> DataFrame:
     """Viewers as wide-column cells (family 'info') for the row-key range [start, stop)."""
     return relational.cell_range_scan(_viewers(spark, base), F.col("user_id").cast("string"), "info",
