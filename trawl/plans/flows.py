@@ -315,3 +315,38 @@ def flow_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Flows with the six numeric dimensions as an ``array<double>`` row vector ``x``."""
     df = flows(spark, base)
     return df.withColumn("x", F.array(*[F.col(c).cast("double") for c in NUMERIC_DIMS]))
+
+
+def flow_maintenance_overlap(spark: SparkSession, base: str, first_day: str = "2026-03-01",
+                             last_day: str = "2026-03-30") -> DataFrame:
+    """Flows whose start time falls strictly inside a daily maintenance window (02:00-02:30
+    UTC), counted per window with their packets and bytes; empty windows included.
+
+    The same binned range join as the packet job: windows are exploded into hour bins and
+    equi-joined, and the window table (one row per day of the range) is broadcast.
+    """
+    from trawl.operators.joins import range_join
+    from trawl.plans.capture import maintenance_windows
+    win = maintenance_windows(spark, first_day, last_day).withColumns({
+        "__s": F.unix_micros("window_start"), "__e": F.unix_micros("window_end")})
+    fl = flows(spark, base).withColumn("__t", F.unix_micros(F.to_timestamp("time", "yyyy-MM-dd HH:mm:ss")))
+    matched = range_join(fl.where(F.col("__t").isNotNull()), win, "__t", "__s", "__e",
+                         bin_width=3600 * 1_000_000, broadcast_ranges=True)
+    per = matched.groupBy("window_start").agg(F.count(F.lit(1)).alias("flows"),
+                                               F.sum("package_num").cast("long").alias("packets"),
+                                               F.sum("bytes").cast("long").alias("bytes"))
+    return (win.select("window_start", "window_end").join(per, "window_start", "left")
+            .select("window_start", "window_end", F.coalesce("flows", F.lit(0)).alias("flows"),
+                    F.coalesce("packets", F.lit(0)).cast("long").alias("packets"),
+                    F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes")))
+
+
+FLOW_MAINTENANCE_OVERLAP_SQL = VALID_FLOWS_SQL + """,
+w AS (SELECT CAST(d AS TIMESTAMP) + INTERVAL 2 HOUR AS window_start,
+             CAST(d AS TIMESTAMP) + INTERVAL 150 MINUTE AS window_end
+      FROM range(DATE '2026-03-01', DATE '2026-03-31', INTERVAL 1 DAY) t(d)),
+f AS (SELECT try_strptime(time, '%Y-%m-%d %H:%M:%S') AS t, package_num, bytes FROM v)
+SELECT w.window_start, w.window_end, count(f.t) AS flows, CAST(coalesce(sum(f.package_num), 0) AS BIGINT) AS packets,
+       CAST(coalesce(sum(f.bytes), 0) AS BIGINT) AS bytes
+FROM w LEFT JOIN f ON w.window_start < f.t AND f.t < w.window_end GROUP BY 1, 2
+"""
