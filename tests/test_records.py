@@ -143,3 +143,17 @@ def test_flow_text_job_writes_features_and_quarantine(spark, workdir):
     spark.createDataFrame([(ok,), ("broken",), (ok,)], "v string").coalesce(1).write.text(f"{workdir}/in")
     bad = flows.run_flow_features(spark, f"{workdir}/in", f"{workdir}/out", f"{workdir}/bad")
     assert bad == 1 and spark.read.parquet(f"{workdir}/out").count() == 2
+
+
+def test_telemetry_csv_export_header_and_quarantine(spark, sf_small, workdir):
+    from trawl.sources.files import read_table
+    tele = read_table(spark, sf_small, "telemetry", ["upload_id", "body"])
+    flat = records.flatten_uploads(tele)
+    records.export_telemetry_csv(flat, f"{workdir}/csv")
+    back = spark.read.option("header", "true").csv(f"{workdir}/csv")
+    assert back.columns == records.TELEMETRY_CSV_HEADER and back.count() == flat.count()
+    bad = records.unparsable_uploads(tele).select("upload_id").collect()
+    assert all(r["upload_id"] is not None for r in bad)
+    n_bad = flows.quarantine_flow_lines(spark, sf_small, f"{workdir}/bad-lines")
+    good, _ = flows.parse_flow_lines(read_table(spark, sf_small, "flow_lines"))
+    assert n_bad + good.count() == read_table(spark, sf_small, "flow_lines").count()
