@@ -48,7 +48,8 @@ def dictionaries(df: DataFrame, cols: Sequence[str], out: str = "index") -> dict
     if small:
         w = Window.partitionBy("name").orderBy(F.col("n").desc(), F.col("value").asc())
         numbered = counts.where(F.col("name").isin(small)) \
-            .select("name", "value", (F.row_number().over(w) - 1).cast("double").alias(out))
+            .select("name", "value", (F.row_number().over(w) - 1).cast("double").alias(out)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         for c in small:
             result[c] = (numbered.where(F.col("name") == c).select("value", out), True)
     for c in cols:
