@@ -8,7 +8,10 @@ most documents find one that they fill up.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -19,11 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trawl.llm.merge_rules import byte_letters
 from trawl.llm.word_table import WordTable, ragged, text_slices
 
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 # Each task numbers its sequences from its own multiple of this on.
 SEQUENCES_PER_TASK = 1 << 36
+SIGNS = "!#$%&*+,-./:;=?@^_|~"
+
+# Letters that stand for bytes in a byte-level vocabulary, by byte.
+BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 
 
 class WindowPacker:
@@ -89,11 +97,59 @@ class WindowPacker:
         return self.size if left >= self.size else 1 << max(0, left.bit_length() - 1)
 
 
-def word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How many tokens each piece of text has, and all tokens one after another."""
-    found = [coded.ids for coded in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    sizes = np.array([len(ids) for ids in found], np.int64)
-    return sizes, np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum()))
+class WordTokens:
+    """Tokens of words as the tokenizer's own library gives them, worked out once per word.
+
+    Words of letters only need no more than lower case before their merges, so they go straight to
+    the library's model; a capital sigma, whose lower case depends on its place, does not. Signs
+    at the end of a word of letters and digits are merged on their own, so both are looked up by
+    themselves.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.library = Tokenizer.from_file(path)
+        self.library.no_padding()
+        self.library.no_truncation()
+        self.model = self.library.model
+        self.stems = WordTable(self._ask)
+        self.words = WordTable(self._take_apart)
+
+    def _ask(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = [], []
+        for word in words:
+            plain = word.lower()
+            if plain.isalpha() and "\u03a3" not in word and unicodedata.is_normalized("NFC", word):
+                letters = plain if plain.isascii() else plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids += [token.id for token in self.model.tokenize(letters)]
+            else:
+                ids += self.library.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return np.diff(ends, prepend=0), np.array(ids, np.int64)
+
+    def _take_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts, ends = [], []
+        for word in words:
+            stem = word.rstrip(SIGNS)
+            if len(stem) < len(word) and stem.isalnum():
+                parts += stem, word[len(stem):]
+            else:
+                parts.append(word)
+            ends.append(len(parts))
+        sizes, starts = self.stems.find(parts)
+        totals = np.append(0, np.cumsum(sizes))[ends]
+        return np.diff(totals, prepend=0), self.stems.numbers[ragged(starts, sizes)]
+
+    def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many tokens each word has, and all tokens one after another."""
+        sizes, starts = self.words.find(words)
+        return sizes, self.words.numbers[ragged(starts, sizes)]
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One table per process, so that later tasks find the words of earlier ones."""
+    return WordTokens(path)
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, id_col: str = "doc_id",
@@ -108,10 +164,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048,
     are packed each; an empty table gives no rows, and columns other than the two named are ignored.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = Tokenizer.from_file(tokenizer)
-        library.no_padding()
-        library.no_truncation()
-        table, packer = WordTable(lambda words: word_ids(library, words)), WindowPacker(window)
+        table, packer = word_tokens(tokenizer), WindowPacker(window)
         sequence = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         rows: list[tuple] = []
 
@@ -132,8 +185,8 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048,
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
                 words = [text.replace("\n", " ").split(" ") for text in texts]
-                sizes, starts = table.find([word for of_text in words for word in of_text])
-                ids = table.numbers[ragged(starts, sizes)].astype("<u4")
+                sizes, ids = table.find([word for of_text in words for word in of_text])
+                ids = ids.astype("<u4")
                 ends = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, words)])].tolist()
                 for doc, low, high in zip(part.column("doc_id").to_pylist(), ends, ends[1:], strict=False):
                     put(packer.add((doc, high - low + 1), np.append(ids[low:high], np.uint32(end_id))))

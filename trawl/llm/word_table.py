@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 CHARS_AT_ONCE = 1 << 20
-MOST_CHARS = 1 << 23
+MOST_CHARS = 1 << 22
 
 
 def text_slices(batch: pa.RecordBatch, column: str, chars: int = CHARS_AT_ONCE) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -28,6 +28,19 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
+class Numbering(dict):
+    """Gives each new key the next number and lists it in ``new``."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 class WordTable:
     """Remembers a list of numbers for each distinct word.
 
@@ -41,21 +54,19 @@ class WordTable:
         self.clear()
 
     def clear(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.chars = 0
+        self.rows, self.chars = Numbering(), 0
         self.sizes = self.starts = self.numbers = np.empty(0, np.int64)
 
     def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """How many numbers each word has, and where they start in ``numbers``."""
-        if self.chars > self.most_chars:
+        if self.chars > self.most_chars or self.rows.new:
             self.clear()
-        new = [word for word in dict.fromkeys(words) if word not in self.rows]
-        if new:
+        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        if new := self.rows.new:
             sizes, numbers = self.solve(new)
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
             self.chars += sum(map(len, new))
             self.starts = np.concatenate([self.starts, len(self.numbers) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.numbers = np.concatenate([self.numbers, numbers])
-        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+            self.rows.new = []
         return self.sizes[at], self.starts[at]
