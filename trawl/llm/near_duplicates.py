@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trawl.llm.graph import connected_components
 from trawl.llm.word_hashes import Words, mix, slices
-from trawl.session import checkpoint_root
+from trawl.session import checkpoint_root, remove_scratch, scratch_path
 
 BUCKET_BITS = 8
 MANTISSA_BITS = 10
@@ -61,7 +61,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     rest = shingles[first] << np.uint64(BUCKET_BITS) | np.uint64(1 << (BUCKET_BITS - 1))
     # The exponent of a double is the place of its first one, and its mantissa what follows.
     bits = rest.astype(np.float64).view(np.uint64)
-    zeros = np.uint64(1023 + 64) - (bits >> np.uint64(52))
+    zeros = np.uint64(1023 + 63) - (bits >> np.uint64(52))
     held[bucket[first]] = zeros << np.uint64(MANTISSA_BITS) | (bits >> np.uint64(52 - MANTISSA_BITS)) & np.uint64(
         (1 << MANTISSA_BITS) - 1)
     return held
@@ -99,12 +99,16 @@ def shared_buckets(nodes: DataFrame, percent: int) -> DataFrame:
     Sets of the wanted similarity differ in size by no more than that factor, so they fall into
     the same size class or neighbouring ones. Each node joins its own class and the next.
     """
-    keys = band_keys(nodes)
-    several = keys.groupBy("bucket").count().where("count > 1").select("bucket")
     size_class = F.floor(F.log("n_shingles") / -math.log(percent / 100 * 0.999))
-    return (keys.join(several, "bucket")
-            .select("node", "bucket", F.explode(F.array(size_class, size_class + 1)).alias("size_class"))
-            .select("node", F.xxhash64("bucket", "size_class").alias("bucket")))
+    divided = (with_company(band_keys(nodes))
+               .select("node", "bucket", F.explode(F.array(size_class, size_class + 1)).alias("size_class"))
+               .select("node", F.xxhash64("bucket", "size_class").alias("bucket")))
+    return with_company(divided)
+
+
+def with_company(rows: DataFrame) -> DataFrame:
+    """Rows whose bucket has another row."""
+    return rows.join(rows.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket")
 
 
 def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -149,8 +153,9 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     """The component of every linked node: ``node, component``."""
     shared = shared_buckets(nodes, percent).checkpoint()
     near = nodes.join(shared.select("node").distinct(), "node", "left_semi")
-    texts = (docs.join(near.select("id", "mark", "node"), ["id", "mark"]).select("node", "text")
-             .dropDuplicates(["node"]).checkpoint())
+    staged = scratch_path(docs.sparkSession, "near-texts")
+    docs.join(near.select("id", "mark", "node"), ["id", "mark"]).select("node", "text").write.parquet(staged)
+    texts = docs.sparkSession.read.parquet(staged)
     found = confirm_pairs(likely_pairs(hub_pairs(outside_hubs(shared, None, 0)), near, percent), texts, shingle, percent)
     links, quiet, turn = found.checkpoint(), 0, 1
     components = connected_components(links)
@@ -167,6 +172,7 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
         if shared.isEmpty():
             break
         turn += 1
+    remove_scratch(docs.sparkSession, staged)
     return components
 
 
@@ -230,7 +236,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     checkpoint_root(docs.sparkSession)
     keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"),
                         F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
-    rows = sketch_texts(keyed, shingle).checkpoint()
+    rows = sketch_texts(keyed, shingle)
     first = F.min(F.struct("id", "mark", "n_shingles", "registers"))
     nodes = (rows.where("n_shingles > 0").groupBy("node").agg(first.alias("first"))
              .select("node", "first.*").checkpoint())
@@ -238,12 +244,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     named = with_components(nodes.select("node", "id"), components)
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     by_node = named.join(smallest, "component").select("node", "component", "component_id")
-    own = rows.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"), "mark",
-                                              F.lit(None).cast("long"))
-    linked = (rows.where("n_shingles > 0").join(by_node, "node")
-              .select("id", "n_shingles", "component_id", "mark", F.col("component").alias("node")))
-    return linked.union(own).select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
-                                    (F.col("id") == F.col("component_id")).alias("kept"), "mark", "node")
+    grouped = rows.select("id", "mark", "node", "n_shingles").join(by_node, "node", "left")
+    component = F.coalesce("component_id", "id")
+    return grouped.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"),
+                          (F.col("id") == component).alias("kept"), "mark", F.col("component").alias("node"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",

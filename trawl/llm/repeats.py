@@ -24,7 +24,7 @@ from trawl.session import checkpoint_root
 
 SHORTEST_WINDOW = 12
 # Columns that are joined to the documents' own.
-ID, MARK, STARTS = "repeats_id", "repeats_mark", "repeats_starts"
+KEY, STARTS = "repeats_key", "repeats_starts"
 
 
 def doubling_lengths(words: int) -> list[int]:
@@ -75,50 +75,45 @@ def row_starts(words: Words, lists: pa.Array) -> np.ndarray:
     return np.repeat(words.rows[:-1], counts) + lists.flatten().to_numpy(zero_copy_only=False)
 
 
-def list_windows(docs: DataFrame, length: int, shorter: int, final: int) -> DataFrame:
-    """Windows of ``length`` words that may be repeated: ``hash, id, mark, start``.
+def list_windows(docs: DataFrame, text_col: str, length: int, shorter: int, final: int) -> DataFrame:
+    """Windows of ``length`` words that may be repeated: ``hash``, the document's ``KEY``, and ``start``.
 
-    ``docs`` holds ``id, mark, text`` and, but for the first length, the ``starts`` of repeated
-    shorter windows.
+    But for the first length, ``docs`` has the starts of repeated shorter windows in ``STARTS``.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
-                words = Words(rows.column("text"))
+            for rows in slices(batch, text_col):
+                words = Words(rows.column(text_col))
                 alive = words.fits(final)
                 if shorter:
-                    alive = still_alive(words, shorter, final, row_starts(words, rows.column("starts")))
+                    alive = still_alive(words, shorter, final, row_starts(words, rows.column(STARTS)))
                 at = np.flatnonzero(chosen_windows(words, length, final, alive))
                 row = np.searchsorted(words.rows, at, side="right") - 1
-                owner = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.runs(length)[at].view(np.int64)), rows.column("id").take(owner),
-                     rows.column("mark").take(owner), pa.array((at - words.rows[row]).astype(np.int32))],
-                    names=["hash", "id", "mark", "start"])
+                    [pa.array(words.runs(length)[at].view(np.int64)), rows.column(KEY).take(pa.array(row)),
+                     pa.array((at - words.rows[row]).astype(np.int32))], names=["hash", KEY, "start"])
 
-    return docs.mapInArrow(windows, "hash long, id long, mark long, start int")
+    return docs.mapInArrow(windows, f"hash long, {KEY} long, start int")
 
 
 def repeated_starts(windows: DataFrame) -> DataFrame:
-    """Starts of windows whose hash occurs more than once, listed by document: ``id, mark, starts``."""
+    """Starts of windows whose hash occurs more than once, listed by document: ``KEY, STARTS``."""
     repeated = windows.groupBy("hash").count().where("count > 1").select("hash")
-    return windows.join(repeated, "hash").groupBy("id", "mark").agg(F.collect_list("start").alias("starts"))
+    return windows.join(repeated, "hash").groupBy(KEY).agg(F.collect_list("start").alias(STARTS))
 
 
-def with_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Adds ``id`` and ``mark``, which tell rows apart unless both id and text are the same."""
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"),
-                       F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
+def find_repeats(keyed: DataFrame, min_words: int, text_col: str = "text") -> DataFrame:
+    """Where windows of ``min_words`` words start that occur more than once: ``KEY, STARTS``.
 
-
-def find_repeats(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where windows of ``min_words`` words start that occur more than once: ``id, mark, starts``."""
-    checkpoint_root(docs.sparkSession)
-    keyed, lengths = with_key(docs, id_col, text_col), doubling_lengths(min_words)
-    starts = repeated_starts(list_windows(keyed, lengths[0], 0, min_words))
+    ``keyed`` has a ``KEY`` that only rows with the same text share. It is joined with all its
+    columns, so that a later join of the same rows can use the same shuffle.
+    """
+    checkpoint_root(keyed.sparkSession)
+    lengths = doubling_lengths(min_words)
+    starts = repeated_starts(list_windows(keyed.select(KEY, text_col), text_col, lengths[0], 0, min_words))
     for shorter, length in zip(lengths, lengths[1:], strict=False):
         starts = starts.checkpoint()
-        starts = repeated_starts(list_windows(keyed.join(starts, ["id", "mark"]), length, shorter, min_words))
+        starts = repeated_starts(list_windows(keyed.join(starts, KEY), text_col, length, shorter, min_words))
     return starts
 
 
@@ -153,9 +148,8 @@ def cut_repeats(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_co
                 yield pa.RecordBatch.from_arrays([new[n] if n in new else rows.column(n) for n in schema.names],
                                                  names=schema.names)
 
-    starts = find_repeats(docs, min_words, id_col, text_col).withColumnsRenamed({"id": ID, "mark": MARK, "starts": STARTS})
-    own = {ID: F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), MARK: F.xxhash64(text_col)}
-    return kept.withColumns(own).join(starts, [ID, MARK], "left").mapInArrow(cut, schema)
+    keyed = kept.withColumn(KEY, F.xxhash64(id_col, text_col))
+    return keyed.join(find_repeats(keyed, min_words, text_col), KEY, "left").mapInArrow(cut, schema)
 
 
 def keep_words(words: Words, row: int, kept: np.ndarray) -> str:
