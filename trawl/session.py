@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -75,6 +76,16 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of finished steps.
+
+    Spark deletes them once the driver has collected the plans that refer to them, which a driver
+    with little to do may put off for long. Jobs that go on in steps call this after each.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python-side helpers can use the path."""
     if path.startswith("file:"):
