@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trawl.llm.graph import connected_components
 from trawl.llm.word_hashes import Words, mix, slices
-from trawl.session import checkpoint_root, remove_scratch, scratch_path
+from trawl.session import checkpoint_root, release_shuffles, remove_scratch, scratch_path
 
 BUCKET_BITS = 8
 MANTISSA_BITS = 10
@@ -35,8 +35,7 @@ CHANCE = 0.3398
 ESTIMATE_SLACK = 5.0
 # A bucket with no more nodes than this outside its hub's component is compared completely.
 FEW = 96
-# The search ends after so many turns without a new link.
-QUIET_TURNS = 1
+PAIRS_TO_SEND = 200_000
 
 SKETCH = "id long, mark long, node long, n_shingles long, registers binary"
 
@@ -153,29 +152,41 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     """The component of every linked node: ``node, component``."""
     shared = shared_buckets(nodes, percent).checkpoint()
     near = nodes.join(shared.select("node").distinct(), "node", "left_semi")
-    staged = scratch_path(docs.sparkSession, "near-texts")
+    spark = docs.sparkSession
+    staged = scratch_path(spark, "near-texts")
     docs.join(near.select("id", "mark", "node"), ["id", "mark"]).select("node", "text").write.parquet(staged)
-    texts = docs.sparkSession.read.parquet(staged)
-    found = confirm_pairs(likely_pairs(hub_pairs(outside_hubs(shared, None, 0)), near, percent), texts, shingle, percent)
-    links, quiet, turn = found.checkpoint(), 0, 1
+    texts = spark.read.parquet(staged)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = likely_pairs(pairs, near, percent).checkpoint()
+        found = confirm_pairs(likely, only_needed(texts, likely), shingle, percent).checkpoint()
+        release_shuffles(spark)
+        return found
+
+    release_shuffles(spark)
+    links, turn = linked(hub_pairs(outside_hubs(shared, None, 0))), 0
     components = connected_components(links)
-    while quiet < QUIET_TURNS:
+    while not shared.isEmpty():
+        turn += 1
         outside = outside_hubs(shared, components, turn).checkpoint()
-        pairs = hub_pairs(outside).union(close_pairs(outside, shared, components)).distinct()
-        found = confirm_pairs(likely_pairs(pairs, near, percent), texts, shingle, percent).checkpoint()
-        shared = shared.join(crowded(outside), "bucket", "left_semi").checkpoint()
+        found = linked(hub_pairs(outside).union(close_pairs(outside, shared, components)).distinct())
         if found.isEmpty():
-            quiet += 1
-        else:
-            links, quiet = links.union(found), 0
-            components = connected_components(links)
-        if shared.isEmpty():
             break
-        turn += 1
-    remove_scratch(docs.sparkSession, staged)
+        shared = shared.join(crowded(outside), "bucket", "left_semi").checkpoint()
+        links = links.union(found)
+        components = connected_components(links)
+    remove_scratch(spark, staged)
     return components
 
 
+def only_needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts of ``pairs``, picked before any shuffle if the pairs are few enough to send to every task."""
+    if pairs.count() > PAIRS_TO_SEND:
+        return texts
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    return texts.join(F.broadcast(nodes), "node", "left_semi")
+
+
 def with_components(shared: DataFrame, components: DataFrame | None) -> DataFrame:
     """Adds ``component`` to ``node, bucket``; nodes without links are their own."""
     if components is None:
