@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -82,8 +83,10 @@ def release_shuffles(spark: SparkSession) -> None:
     Spark deletes them once the driver has collected the plans that refer to them, which a driver
     with little to do may put off for long. Jobs that go on in steps call this after each.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    for _ in range(2):  # the first pass frees Python's handles, the second what they held
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.2)
 
 
 def local_path(path: str) -> str:
