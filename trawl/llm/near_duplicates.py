@@ -34,7 +34,7 @@ CHANCE = 0.3398
 # How many standard deviations an estimate may lie below the threshold.
 ESTIMATE_SLACK = 5.0
 # A bucket with no more nodes than this outside its hub's component is compared completely.
-FEW = 96
+FEW = 48
 PAIRS_TO_SEND = 200_000
 
 SKETCH = "id long, mark long, node long, n_shingles long, registers binary"
