@@ -96,21 +96,22 @@ def test_range_join_strict_bounds(spark):
 
 
 def test_running_sum_by_period(spark):
-    rows = [("A", "2019-01", 16), ("A", "2019-01", 21), ("A", "2019-02", 35), ("A", "2019-02", 12),
-            ("B", "2019-01", 32), ("B", "2019-01", 11), ("B", "2019-02", 9), ("B", "2019-02", 50), (None, "x", 1)]
-    df = spark.createDataFrame(rows, "name string, month string, salary int")
-    out = sorted((r["name"], r["month"], r["running_sum"]) for r in
-                 running_sum_by_period(df, "name", "month", "salary").collect())
-    assert out == [("A", "2019-01", 37), ("A", "2019-02", 84), ("B", "2019-01", 43), ("B", "2019-02", 102)]
+    # Made-up stock movements of three depots.
+    rows = [("north", "q1", 400), ("north", "q3", -150), ("north", "q1", 5), ("south", "q2", 70), (None, "q1", 8)]
+    df = spark.createDataFrame(rows, "depot string, quarter string, crates int")
+    out = sorted((r["depot"], r["quarter"], r["running_sum"]) for r in
+                 running_sum_by_period(df, "depot", "quarter", "crates").collect())
+    assert out == [("north", "q1", 405), ("north", "q3", 255), ("south", "q2", 70)]
 
 
 def test_rollup_known_answer(spark):
-    rows = [("A", "01", 16), ("A", "01", 21), ("A", "02", 35), ("A", "02", 12),
-            ("B", "01", 32), ("B", "01", 11), ("B", "02", 9), ("B", "02", 50)]
-    df = spark.createDataFrame(rows, "name string, month string, salary int")
-    out = {(r["name"], r["month"]): r["total"] for r in
-           relational.rollup_agg(df, ["name", "month"], [F.sum("salary").alias("total")]).collect()}
-    assert out[("A", "01")] == 37 and out[("A", None)] == 84 and out[("B", None)] == 102 and out[(None, None)] == 186
+    # Made-up ticket counts.
+    rows = [("tram", "day", 3), ("tram", "night", 1), ("ferry", "day", 7), ("ferry", "day", 2)]
+    df = spark.createDataFrame(rows, "line string, shift string, tickets int")
+    out = {(r["line"], r["shift"]): r["total"] for r in
+           relational.rollup_agg(df, ["line", "shift"], [F.sum("tickets").alias("total")]).collect()}
+    assert out == {("tram", "day"): 3, ("tram", "night"): 1, ("ferry", "day"): 9, ("tram", None): 4,
+                   ("ferry", None): 9, (None, None): 13}
 
 
 def test_top_k_breaks_ties_by_smallest_key(spark):
@@ -349,11 +350,14 @@ def test_idf_known_answer(spark):
 
 def test_purchase_summary_known_answer(spark):
     from trawl.plans.media import summarize_purchases
-    rows = [("John", "iPhone Cover", 9.99), ("John", "Headphones", 5.49), ("Jack", "iPhone Cover", 9.99),
-            ("Jill", "Samsung Galaxy Cover", 8.95), ("Bob", "iPad Cover", 5.49)]
-    s = summarize_purchases(spark.createDataFrame(rows, "user_name string, product string, price double")).first()
-    assert (s["purchases"], s["buyers"], str(s["revenue"])) == (5, 4, "39.91")
-    assert (s["best_seller"], s["best_seller_count"]) == ("iPhone Cover", 2)
+    # Made-up purchases.
+    rows = [("mara", "kettle", 31.25), ("odo", "ladle", 4.0), ("mara", "ladle", 4.5), ("ines", "ladle", None)]
+    schema = "user_name string, product string, price double"
+    s = summarize_purchases(spark.createDataFrame(rows, schema)).first()
+    assert (s["purchases"], s["buyers"], str(s["revenue"])) == (4, 3, "39.75")
+    assert (s["best_seller"], s["best_seller_count"]) == ("ladle", 3)
+    empty = summarize_purchases(spark.createDataFrame([], schema)).collect()
+    assert [(r["purchases"], r["best_seller"]) for r in empty] == [(0, None)]
     tie = [("u", "b", 1.0), ("u", "a", 1.0)]
     t = summarize_purchases(spark.createDataFrame(tie, "user_name string, product string, price double")).first()
     assert t["best_seller"] == "a"
@@ -373,3 +377,15 @@ def test_one_hot_drops_last_category(spark):
     vec = F.transform(slots, lambda s: F.when(s.cast("double") == F.col("gender_index"), 1.0).otherwise(0.0))
     got = {r["gender"]: r["v"] for r in idx.select("gender", vec.alias("v")).collect()}
     assert got["z"] == [0.0, 0.0] and got["x"] == [1.0, 0.0] and got["y"] == [0.0, 1.0]
+
+
+def test_goodness_of_fit_without_a_given_proportion(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "kind string")
+    assert stats.chi2_goodness(df, "kind", {"a": 1.0}).first()["statistic"] == float("inf")
+
+
+def test_iterate_until_reports_rows_that_are_left(spark):
+    from trawl.operators.udfs import iterate_until
+    df = spark.createDataFrame([(1,), (50,)], "n long")
+    with pytest.raises(RuntimeError, match="left after 3 rounds"):
+        iterate_until(df, lambda d: d.select((F.col("n") - 1).alias("n")), F.col("n") > 0, max_rounds=3)

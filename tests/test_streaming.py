@@ -67,13 +67,18 @@ def test_word_totals_in_database_are_applied_once(spark, workdir):
     out = words.stream_word_counts_to_db(spark, workdir, url=url, root=root)
     assert {r["word"]: r["count"] for r in out.collect()} == {"a": 1, "b": 3}
     # replaying a batch that was already applied changes nothing
-    apply = words.totals_batch_writer(url, "WORD_TOTALS", "WORD_TOTALS_BATCHES")
+    apply = words.totals_batch_writer(url, "WORD_TOTALS", "WORD_TOTALS_BATCHES", root)
     apply(spark.createDataFrame([(None, None, ["a"])], "line_id long, arrival timestamp, words array<string>"), 0)
     again = jdbc.read_jdbc(spark, url, "WORD_TOTALS").collect()
     assert {r["word"]: r["count"] for r in again} == {"a": 1, "b": 3}
     # a restart with the same checkpoint reads nothing new and adds nothing
     out2 = words.stream_word_counts_to_db(spark, workdir, url=url, root=root)
     assert {r["word"]: r["count"] for r in out2.collect()} == {"a": 1, "b": 3}
+    # another job with a checkpoint of its own adds its words
+    other = f"{workdir}/other"
+    _write_batches(spark, other, "word_lines", [_lines(9, ["x,a c"])], LINE_SCHEMA)
+    out3 = words.stream_word_counts_to_db(spark, other, url=url, root=f"{other}/db")
+    assert {r["word"]: r["count"] for r in out3.collect()} == {"a": 2, "b": 3, "c": 1}
 
 
 EDIT_SCHEMA = "edit_id long, arrival timestamp, user_name string, title string, byte_diff int"
@@ -95,10 +100,17 @@ def test_count_average_keeps_state_across_batches(spark, workdir):
 def test_ttl_counter_restarts_after_expiry(spark, workdir):
     rows = [(1, 0, "u", 1), (2, 500, "u", 1), (3, 1400, "u", 1), (4, 2500, "u", 1), (5, 2600, "v", 1)]
     _write_batches(spark, workdir, "page_edits", [_edits(rows[:2]), _edits(rows[2:])], EDIT_SCHEMA)
-    out = edits.stream_ttl_counts(spark, workdir, root=f"{workdir}/ttl")
+    out = edits.stream_ttl_counts(spark, workdir, root=f"{workdir}/ttl", max_files_per_trigger=1)
     assert sorted((r["edit_id"], r["count"]) for r in out.collect()) == [(1, 1), (2, 2), (3, 3), (4, 1), (5, 1)]
 
 
+def test_ttl_counter_keeps_edits_that_come_late(spark, workdir):
+    rows = [(1, 0, "u", 1), (2, 9000, "u", 1), (3, 4000, "u", 1), (4, 9500, "u", 1)]
+    _write_batches(spark, workdir, "page_edits", [_edits([row]) for row in rows], EDIT_SCHEMA)
+    out = edits.stream_ttl_counts(spark, workdir, root=f"{workdir}/late", max_files_per_trigger=1)
+    assert sorted((r["edit_id"], r["count"]) for r in out.collect()) == [(1, 1), (2, 1), (3, 2), (4, 3)]
+
+
 def test_group_means_and_bursts():
     import numpy as np
     means, c, s = state.group_means(np.array([3, 5, 7, 4, 2]), 0, 0.0, 2)

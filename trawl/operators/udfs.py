@@ -62,7 +62,7 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame], keep_go
                   max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """Apply ``step`` at least once; rows passing ``keep_going`` are fed back, the rest are emitted.
 
-    Stops when no row is fed back or after ``max_rounds``. Lineage is cut every
+    Stops when no row is fed back; rows left after ``max_rounds`` are an error. Lineage is cut every
     ``checkpoint_every`` rounds with a reliable checkpoint in the shared checkpoint folder,
     so a lost executor never forces a replay from the first round.
     """
@@ -78,5 +78,5 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame], keep_go
             current = current.checkpoint(eager=True)
             done = done.checkpoint(eager=True)
         if current.isEmpty():
-            break
-    return done.unionByName(current) if done is not None else current
+            return done
+    raise RuntimeError(f"rows are left after {max_rounds} rounds")

@@ -63,7 +63,7 @@ def summarize_purchases(purchases: DataFrame) -> DataFrame:
                            F.sum(F.col("price").cast("decimal(18,2)")).cast("decimal(18,2)").alias("revenue"))
     best = relational.top_k(purchases, "product", 1).select(F.col("product").alias("best_seller"),
                                                              F.col("count").alias("best_seller_count"))
-    return totals.crossJoin(best)  # one row each
+    return totals.join(best, F.lit(True), "left")  # one row, and one at most
 
 
 def purchase_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -75,7 +75,7 @@ WITH t AS (SELECT count(*) AS purchases, count(DISTINCT user_name) AS buyers,
                   CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))), 0) AS DECIMAL(18,2)) AS revenue FROM purchases),
 b AS (SELECT product AS best_seller, count(*) AS best_seller_count FROM purchases GROUP BY product
       ORDER BY best_seller_count DESC, product LIMIT 1)
-SELECT * FROM t, b
+SELECT * FROM t LEFT JOIN b ON true
 """
 
 

@@ -8,12 +8,13 @@ replayed batch overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+import threading
 from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from trawl.sources.files import read_table
 
@@ -106,6 +107,38 @@ def run_available(df: DataFrame, checkpoint: str, mode: str = "append",
     return q
 
 
+class DroppedRows(StreamingQueryListener):
+    """Adds up the rows that watermarks drop, over every batch of the queries that run meanwhile."""
+
+    def __init__(self) -> None:
+        self.rows, self.ended = 0, threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.rows += sum(max(0, op.numRowsDroppedByWatermark) for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
+
+
+def run_counting_drops(df: DataFrame, checkpoint: str, path: str, mode: str = "append") -> int:
+    """As ``run_available`` with a file sink; returns how many rows the watermark dropped."""
+    spark, counter = df.sparkSession, DroppedRows()
+    spark.streams.addListener(counter)
+    try:
+        run_available(df, checkpoint, mode=mode, path=path)
+        if not counter.ended.wait(60):
+            raise TimeoutError("the stream's last progress report did not arrive")
+    finally:
+        spark.streams.removeListener(counter)
+    return counter.rows
+
+
 def start_stream(df: DataFrame, checkpoint: str, mode: str = "append",
                  batch_fn: Callable[[DataFrame, int], None] | None = None, path: str | None = None,
                  fmt: str = "parquet", processing_time: str | None = None, available_now: bool = False

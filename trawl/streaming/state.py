@@ -75,27 +75,23 @@ def ttl_counts(df: DataFrame, key: str, clock: str, order: list[str], ttl_second
                keep: list[str]) -> DataFrame:
     """Per-key counter that expires ``ttl_seconds`` after its last update, on the ``clock`` column.
 
-    Each row gets its position in the key's current burst. State holds the last clock
-    value and count, with an event-time timeout at expiry that frees it; ``df`` must have
-    a watermark on ``clock``.
+    Each row gets its position in the key's current burst. State holds the latest clock value
+    and the count, two numbers per key, and is not timed out: a timeout needs a watermark, which
+    would drop late rows. A row that comes late joins the burst that is current.
     """
     ttl_us = int(round(ttl_seconds * 1_000_000))
     fields = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keep)
     data = df.withColumn("__us", F.unix_micros(F.col(clock)))
 
     def step(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         pdf = pd.concat(list(chunks)).sort_values(order, kind="mergesort")
         times = pdf["__us"].to_numpy(dtype="int64")
         last_us, last_count = state.get if state.exists else (None, 0)
         counts = burst_positions(times, last_us, int(last_count), ttl_us)
-        state.update((int(times[-1]), int(counts[-1])))
-        state.setTimeoutTimestamp(int(times[-1] // 1000 + ttl_us // 1000 + 1))
+        state.update((max(int(times[-1]), last_us or 0), int(counts[-1])))
         out = pdf[keep].copy()
         out["count"] = counts
         yield out
 
     return data.groupBy(key).applyInPandasWithState(
-        step, f"{fields}, count long", "last_us long, count long", "append", GroupStateTimeout.EventTimeTimeout)
+        step, f"{fields}, count long", "last_us long, count long", "append", GroupStateTimeout.NoTimeout)
