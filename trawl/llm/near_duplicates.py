@@ -150,7 +150,7 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int
 
 def link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The component of every linked node: ``node, component``."""
-    shared = shared_buckets(nodes, percent).checkpoint()
+    shared = with_company_size(shared_buckets(nodes, percent).checkpoint()).checkpoint()
     near = nodes.join(shared.select("node").distinct(), "node", "left_semi")
     spark = docs.sparkSession
     staged = scratch_path(spark, "near-texts")
@@ -194,10 +194,22 @@ def with_components(shared: DataFrame, components: DataFrame | None) -> DataFram
     return shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def with_company_size(shared: DataFrame) -> DataFrame:
+    """Adds ``company``, how many nodes share the node's buckets; the centre of a cluster has the most."""
+    sizes = shared.groupBy("bucket").count()
+    company = shared.join(sizes, "bucket").groupBy("node").agg(F.sum("count").alias("company"))
+    return shared.join(company, "node").select("node", "bucket", "company")
+
+
 def outside_hubs(shared: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """Nodes outside the component of their bucket's hub: ``bucket, node, component, hub``. Each turn draws other hubs."""
+    """Nodes outside the component of their bucket's hub: ``bucket, node, component, hub``.
+
+    The first hubs are the nodes with the most company, as copies that differ among themselves are
+    closest to the text they come from. Each later turn draws other hubs.
+    """
     members = with_components(shared, components)
-    lowest = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component"))
+    order = F.xxhash64("node", F.lit(turn)) if turn else -F.col("company")
+    lowest = F.min(F.struct(order, "node", "component"))
     hubs = (members.groupBy("bucket").agg(lowest.alias("first"))
             .select("bucket", F.col("first.node").alias("hub"), F.col("first.component").alias("main")))
     return members.join(hubs, "bucket").where("component <> main").select("bucket", "node", "component", "hub")
