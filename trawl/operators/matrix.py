@@ -134,11 +134,14 @@ def block_gram(entries: DataFrame, n_rows: int, n_cols: int, block_size: int) ->
     """``AᵀA`` of an entry matrix ``(i, j, value)`` with Spark's distributed block matrices.
 
     Returns the product's entries ``(i, j, value)`` as a DataFrame (blocks that are
-    stored dense also yield their zero entries).
+    stored dense also yield their zero entries). The rows are split too: each part of them is
+    multiplied in tasks of its own, and the partial products are summed per block.
     """
     from pyspark.mllib.common import callMLlibFunc
     from pyspark.mllib.linalg.distributed import CoordinateMatrix
     java_matrix = callMLlibFunc("createCoordinateMatrix", entries.select("i", "j", "value"), n_rows, n_cols)
     a = CoordinateMatrix(java_matrix).toBlockMatrix(block_size, block_size)
-    product = a.transpose().multiply(a).toCoordinateMatrix()
-    return callMLlibFunc("getMatrixEntries", product._java_matrix_wrapper._java_model)
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(-(-n_rows // block_size), tasks))
+    product = a.transpose()._java_matrix_wrapper._java_model.multiply(a._java_matrix_wrapper._java_model, parts)
+    return callMLlibFunc("getMatrixEntries", product.toCoordinateMatrix())
