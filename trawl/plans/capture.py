@@ -241,7 +241,9 @@ def maintenance_window_traffic(spark: SparkSession, base: str, first_day: str =
     """
     win = maintenance_windows(spark, first_day, last_day).withColumns({
         "__s": F.unix_micros("window_start"), "__e": F.unix_micros("window_end")})
+    first, last = (F.unix_timestamp(F.lit(day), "yyyy-MM-dd") for day in (first_day, last_day))
     pk = read_table(spark, base, "packets", ["time", "msec", "pack_size"]) \
+        .where((F.col("time") >= first) & (F.col("time") < last + 86_400)) \
         .withColumn("__t", epoch_micros("time", "msec"))
     matched = range_join(pk, win, "__t", "__s", "__e", bin_width=3600 * 1_000_000, broadcast_ranges=True)
     per = matched.groupBy("window_start").agg(F.count(F.lit(1)).alias("packets"),
