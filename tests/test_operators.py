@@ -283,26 +283,41 @@ def test_java_split_keeps_inner_empties(spark):
     assert out == [["a", "", "b"], [""]]
 
 
-def test_average_ranks_large_path_matches_window(spark, monkeypatch):
-    from trawl.operators import encoding
+def test_average_ranks_over_ranges_match_counting(spark):
     rng = np.random.default_rng(1)
     vals = rng.integers(0, 50, 400).tolist()
     df = spark.createDataFrame([(i, float(v), float(v % 7)) for i, v in enumerate(vals)], "id long, a double, b double")
-    small = {r["id"]: (r["a"], r["b"]) for r in stats.average_ranks(df, ["a", "b"], "id").collect()}
-    monkeypatch.setattr(encoding, "SMALL_DICTIONARY", 3)
-    large = {r["id"]: (r["a"], r["b"]) for r in stats.average_ranks(df.repartition(5), ["a", "b"], "id").collect()}
-    assert small == large
+    got = {r["id"]: (r["a"], r["b"]) for r in stats.average_ranks(df.repartition(5), ["a", "b"], "id").collect()}
+
+    def rank(v, of):
+        return sum(o < v for o in of) + (sum(o == v for o in of) + 1) / 2
 
+    sevens = [v % 7 for v in vals]
+    assert got == {i: (rank(v, vals), rank(v % 7, sevens)) for i, v in enumerate(vals)}
 
-def test_frequency_index_large_path_matches_window(spark, monkeypatch):
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_frequency_index_joined_either_way(spark, monkeypatch, broadcast_bytes):
     from trawl.operators import encoding
-    rows = [(c,) for c in "abacabdxyzzz"] + [(None,)]
-    df = spark.createDataFrame(rows, "c string")
-    small = sorted((r["c"], r["c_label"]) for r in encoding.frequency_index(df, ["c"]).collect() if r["c"])
-    monkeypatch.setattr(encoding, "SMALL_DICTIONARY", 2)
-    large = sorted((r["c"], r["c_label"]) for r in encoding.frequency_index(df, ["c"]).collect() if r["c"])
-    assert small == large
-    assert dict(small)["a"] == 0.0 and dict(small)["z"] == 1.0 and dict(small)["b"] == 2.0
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", broadcast_bytes)
+    df = spark.createDataFrame([(c,) for c in "abacabdxyzzz"] + [(None,)], "c string")
+    got = {r["c"]: r["c_label"] for r in encoding.frequency_index(df, ["c"]).collect()}
+    assert got == {"a": 0.0, "z": 1.0, "b": 2.0, "c": 3.0, "d": 4.0, "x": 5.0, "y": 6.0, None: None}
+
+
+def test_total_before_carries_sums_over_ranges(spark):
+    rows = [(g, i, i % 3) for g, n in (("hot", 500), ("small", 4)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, i int, n int").repartition(7)
+    got = {(r["g"], r["i"]): r["before"]
+           for r in windows.total_before(df, "g", [F.col("i").desc()], "n", "before").collect()}
+    assert got == {(g, i): sum(m for h, j, m in rows if h == g and j > i) for g, i, _ in rows}
+
+
+def test_block_product_splits_the_rows(spark):
+    entries = spark.createDataFrame([(i, i % 3, float(i)) for i in range(40)], "i long, j long, value double")
+    product = matrix.block_gram(entries, 40, 3, 4)
+    got = {(r["i"], r["j"]): r["value"] for r in product.collect() if r["value"]}
+    assert got == {(j, j): float(sum(i * i for i in range(40) if i % 3 == j)) for j in range(3)}
 
 
 def test_occurrence_number_over_splits(spark):

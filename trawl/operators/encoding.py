@@ -5,23 +5,23 @@ ties by ascending value (the frequency order of Spark's ``StringIndexer``), with
 collecting the labels to the driver:
 
 * counts for all encoded columns come from one aggregation (one scan, map-side combined);
-* a dictionary of at most ``SMALL_DICTIONARY`` entries is numbered by a window over that
-  column alone (one task holds at most that many rows) and broadcast to the join;
-* a larger one is numbered by a distributed sort and ``zipWithIndex`` and joined with a
-  shuffle, where adaptive execution splits the partitions of hot values.
+* values are numbered by ranges of that order, spread over tasks;
+* a dictionary is sent to every task only if its text is known to be small; otherwise it is joined
+  with a shuffle, where adaptive execution splits the partitions of hot values.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest dictionary numbered in one task and broadcast (entries).
-SMALL_DICTIONARY = 200_000
+from trawl.operators.windows import total_before
+
+# Largest dictionary sent to every task, and what an entry takes beside its text.
+BROADCAST_BYTES = 32 << 20
+ENTRY_BYTES = 64
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -32,30 +32,14 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _number_large(counts: DataFrame, out: str) -> DataFrame:
-    ordered = counts.orderBy(F.col("n").desc(), F.col("value").asc()).select("value")
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (pair[0][0], float(pair[1])))
-    schema = T.StructType([T.StructField("value", T.StringType(), True), T.StructField(out, T.DoubleType(), False)])
-    return counts.sparkSession.createDataFrame(indexed, schema)
-
-
 def dictionaries(df: DataFrame, cols: Sequence[str], out: str = "index") -> dict[str, tuple[DataFrame, bool]]:
     """Per column: ``(value, out)`` dictionary and whether it is small enough to broadcast."""
-    counts = value_counts(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = {r["name"]: r["k"] for r in counts.groupBy("name").agg(F.count(F.lit(1)).alias("k")).collect()}
-    result = {}
-    small = [c for c in cols if sizes.get(c, 0) <= SMALL_DICTIONARY]
-    if small:
-        w = Window.partitionBy("name").orderBy(F.col("n").desc(), F.col("value").asc())
-        numbered = counts.where(F.col("name").isin(small)) \
-            .select("name", "value", (F.row_number().over(w) - 1).cast("double").alias(out)) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        for c in small:
-            result[c] = (numbered.where(F.col("name") == c).select("value", out), True)
-    for c in cols:
-        if c not in result:
-            result[c] = (_number_large(counts.where(F.col("name") == c), out), False)
-    return result
+    counts = value_counts(df, cols).withColumn("one", F.lit(1))
+    numbered = total_before(counts, "name", [F.col("n").desc(), F.col("value").asc()], "one", out).persist()
+    size = F.sum(F.octet_length("value") + ENTRY_BYTES)
+    sizes = {r["name"]: r["size"] for r in numbered.groupBy("name").agg(size.alias("size")).collect()}
+    return {c: (numbered.where(F.col("name") == c).select("value", F.col(out).cast("double").alias(out)),
+                sizes.get(c, 0) <= BROADCAST_BYTES) for c in cols}
 
 
 def frequency_dictionary(df: DataFrame, col: str, out: str) -> DataFrame:

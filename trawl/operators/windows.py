@@ -20,6 +20,24 @@ def _asc(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+def total_before(df: DataFrame, group: str, order: Sequence[Column], amount: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``amount`` over the rows of the same ``group`` that come before in ``order``.
+
+    ``order`` must tell a group's rows apart, and ``group`` must not be null. Rows are dealt to
+    tasks by ranges of that order; each range sums its own rows and adds what the ranges before it
+    hold, so a group of any size is spread over tasks. The totals sent to every task number one
+    per range and group. The dealt rows are kept in storage, as both sums refer to the same ranges.
+    """
+    dealt = df.repartitionByRange(group, *order).withColumn("__range", F.spark_partition_id()).persist()
+    earlier = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (dealt.groupBy(group, "__range").agg(F.sum(amount).alias("__total"))
+              .select(group, "__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before")))
+    own = Window.partitionBy(group, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (dealt.withColumn("__own", F.coalesce(F.sum(amount).over(own), F.lit(0)))
+            .join(F.broadcast(totals), [group, "__range"])
+            .withColumn(out, F.col("__own") + F.col("__before")).drop("__own", "__before", "__range"))
+
+
 def interval_since_previous(df: DataFrame, keys: Sequence[str], ts: str,
                             tie_order: Sequence[str] = (), out: str = "interval") -> DataFrame:
     """Gap since the previous row of the same group, ordered by ``ts`` then ``tie_order``.
