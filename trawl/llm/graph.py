@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trawl.session import release_shuffles
+
 
 def _nearest(links: DataFrame) -> DataFrame:
     """The smallest neighbour of every node that has one in column ``b``."""
@@ -32,5 +34,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if sums == before:
             break
         before = sums
+        release_shuffles(links.sparkSession)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())
