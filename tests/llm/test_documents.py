@@ -51,6 +51,31 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, g in enumerate(group) if g == i]
 
 
+def test_many_edited_copies_match_all_pairs(spark):
+    """Made-up copies, each just similar enough to one text and to hardly any other."""
+    rng = np.random.default_rng(3)
+    whole = made_up(rng, 101).split()
+    texts = [whole[:100], whole]
+    for n in range(1000):
+        copy, places = list(whole), rng.choice(np.arange(4, 97, 3), 3, replace=False)
+        for at in (1, *places):
+            copy[at] = f"new{n}x{at}"
+        texts.append(copy)
+    sets = [{tuple(words[i:i + 3]) for i in range(len(words) - 2)} for words in texts]
+    known = {s: i for i, s in enumerate(sorted(sets[0] | sets[1]))}
+    held = np.zeros((len(sets), len(known)), np.float32)
+    for row, found in enumerate(sets):
+        held[row, [known[s] for s in found if s in known]] = 1
+    together, sizes = held @ held.T, np.array([len(s) for s in sets])
+    alike = 100 * together >= 80 * (sizes[:, None] + sizes - together)
+    group = np.arange(len(sets))
+    while (least := np.where(alike, group, len(sets)).min(axis=1)).tolist() != group.tolist():
+        group = least
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, 3, 80).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == list(enumerate(group.tolist()))
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng = np.random.default_rng(8)
     passage, other = made_up(rng, 30), made_up(rng, 21)

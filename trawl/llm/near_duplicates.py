@@ -6,8 +6,10 @@ Bands of these registers lead to candidates, the share of equal registers estima
 Jaccard similarity, and candidates that come close are compared on their full sets.
 
 Documents with the same set are one node. Within a band's bucket, every node is compared with one
-of them, the hub, so work grows with the bucket and not with its square. Further rounds compare
-nodes that are still apart with other hubs and members, until a round finds no more links.
+of them, the hub, so work grows with the bucket and not with its square. Where few nodes are then still
+apart from the hub's component, they are compared with all others. Larger buckets are divided by the
+rarest shingles of their documents: two sets that are similar enough have one of these in common, so
+comparing all that share one misses no link.
 """
 
 from __future__ import annotations
@@ -164,17 +166,15 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
         return found
 
     release_shuffles(spark)
-    links, turn = linked(hub_pairs(outside_hubs(shared, None, 0))), 0
+    links = linked(hub_pairs(outside_hubs(shared, None)))
     components = connected_components(links)
-    while not shared.isEmpty():
-        turn += 1
-        outside = outside_hubs(shared, components, turn).checkpoint()
-        found = linked(hub_pairs(outside).union(close_pairs(outside, shared, components)).distinct())
-        if found.isEmpty():
-            break
-        shared = shared.join(crowded(outside), "bucket", "left_semi").checkpoint()
-        links = links.union(found)
-        components = connected_components(links)
+    outside = outside_hubs(shared, components).checkpoint()
+    pairs = close_pairs(outside, shared, components)
+    large = crowded(outside).checkpoint()
+    if not large.isEmpty():
+        apart, members = (rows.join(large, "bucket", "left_semi").select("node").distinct() for rows in (outside, shared))
+        pairs = pairs.union(rare_pairs(apart, with_components(members, components), texts, shingle, percent)).distinct()
+    components = connected_components(links.union(linked(pairs)))
     remove_scratch(spark, staged)
     return components
 
@@ -201,15 +201,14 @@ def with_company_size(shared: DataFrame) -> DataFrame:
     return shared.join(company, "node").select("node", "bucket", "company")
 
 
-def outside_hubs(shared: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
+def outside_hubs(shared: DataFrame, components: DataFrame | None) -> DataFrame:
     """Nodes outside the component of their bucket's hub: ``bucket, node, component, hub``.
 
-    The first hubs are the nodes with the most company, as copies that differ among themselves are
-    closest to the text they come from. Each later turn draws other hubs.
+    Hubs are the nodes with the most company, as copies that differ among themselves are closest to
+    the text they come from.
     """
     members = with_components(shared, components)
-    order = F.xxhash64("node", F.lit(turn)) if turn else -F.col("company")
-    lowest = F.min(F.struct(order, "node", "component"))
+    lowest = F.min(F.struct(-F.col("company"), "node", "component"))
     hubs = (members.groupBy("bucket").agg(lowest.alias("first"))
             .select("bucket", F.col("first.node").alias("hub"), F.col("first.component").alias("main")))
     return members.join(hubs, "bucket").where("component <> main").select("bucket", "node", "component", "hub")
@@ -241,6 +240,51 @@ def close_pairs(outside: DataFrame, shared: DataFrame, components: DataFrame) ->
     return ordered_pairs(settled.join(members, "bucket").where("component <> theirs").select("node", "other"))
 
 
+def shingle_rows(texts: DataFrame, shingle: int) -> DataFrame:
+    """A row ``node, n_shingles, shingle`` for each shingle of ``texts`` (``node, text``)."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                sets = shingle_sets(Words(rows.column("text"), lower=True), shingle)
+                sizes = np.array([len(s) for s in sets], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(rows.column("node").to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
+                     pa.array(np.concatenate(sets).view(np.int64))], names=["node", "n_shingles", "shingle"])
+
+    return texts.select("node", "text").mapInArrow(split, "node long, n_shingles long, shingle long")
+
+
+def rare_shingles(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The rarest shingles of each text, ``node, n_shingles, shingle, place``, as many as a similar text can't all lack.
+
+    ``place`` counts from the rarest on. Shingles of a single text come first and are left out.
+    """
+    rows = shingle_rows(texts, shingle).checkpoint()
+    common = rows.groupBy("shingle").count().where("count > 1")
+    ranked = (rows.join(common, "shingle").groupBy("node", "n_shingles")
+              .agg(F.array_sort(F.collect_set(F.struct("count", "shingle"))).alias("held"))
+              .withColumn("alone", F.col("n_shingles") - F.size("held")))
+    may_lack = F.floor(F.col("n_shingles") * (100 - percent) / 100)
+    first = F.slice("held", 1, F.greatest(may_lack + 1 - F.col("alone"), F.lit(0)).cast("int"))
+    return (ranked.select("node", "n_shingles", "alone", F.posexplode(first).alias("at", "s"))
+            .select("node", "n_shingles", "s.shingle", (F.col("alone") + F.col("at")).alias("place")))
+
+
+def rare_pairs(apart: DataFrame, members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """All pairs of a node of ``apart`` and one of ``members`` in another component that can be similar enough.
+
+    The first shingle that two sets share leaves no more for them to share than what follows it in
+    either, which has to be enough for their similarity.
+    """
+    held = texts.join(members.select("node"), "node", "left_semi")
+    rare = rare_shingles(held, shingle, percent).join(members, "node").checkpoint()
+    others = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "place", "component")))
+    most = F.least(F.col("n_shingles") - F.col("place"), F.col("other_n_shingles") - F.col("other_place"))
+    enough = (100 + percent) * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles"))
+    pairs = rare.join(apart, "node", "left_semi").join(others, "shingle")
+    return ordered_pairs(pairs.where((F.col("component") != F.col("other_component")) & enough).select("node", "other_node"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Groups of near-duplicates: ``doc_id, n_shingles, component_id, kept, mark, node``, a row for each row of ``docs``.
