@@ -9,7 +9,7 @@ most documents find one that they fill up.
 from __future__ import annotations
 
 import functools
-import itertools
+import json
 import os
 import unicodedata
 import zlib
@@ -30,6 +30,9 @@ PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 SEQUENCES_PER_TASK = 1 << 36
 SIGNS = "!#$%&*+,-./:;=?@^_|~"
 
+# Steps before the merges of a tokenizer whose words can be looked up one by one.
+WORD_STEPS = [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]]
+
 # Letters that stand for bytes in a byte-level vocabulary, by byte.
 BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 
@@ -98,8 +101,9 @@ class WindowPacker:
 
 
 class WordTokens:
-    """Tokens of words as the tokenizer's own library gives them, worked out once per word.
+    """Tokens of texts as the tokenizer's own library gives them, worked out once per word.
 
+    That is for tokenizers that lower texts and drop white space; others encode each text as a whole.
     Words of letters only need no more than lower case before their merges, so they go straight to
     the library's model; a capital sigma, whose lower case depends on its place, does not. Signs
     at the end of a word of letters and digits are merged on their own, so both are looked up by
@@ -109,6 +113,10 @@ class WordTokens:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.library = Tokenizer.from_file(path)
+        steps = [json.loads(self.library.to_str())[part] for part in ("normalizer", "pre_tokenizer")]
+        kinds = [[step["type"] for of_kind in steps for step in (of_kind or {}).get(name, ())]
+                 for name in ("normalizers", "pretokenizers")]
+        self.by_word = kinds == WORD_STEPS
         self.library.no_padding()
         self.library.no_truncation()
         self.model = self.library.model
@@ -140,10 +148,15 @@ class WordTokens:
         totals = np.append(0, np.cumsum(sizes))[ends]
         return np.diff(totals, prepend=0), self.stems.numbers[ragged(starts, sizes)]
 
-    def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """How many tokens each word has, and all tokens one after another."""
-        sizes, starts = self.words.find(words)
-        return sizes, self.words.numbers[ragged(starts, sizes)]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        """All texts' tokens one after another, and where each text's begin, with the end of the last."""
+        if not self.by_word:
+            ids = [found.ids for found in self.library.encode_batch(texts, add_special_tokens=False)]
+            return np.array([i for of_text in ids for i in of_text], np.uint32), np.cumsum([0, *map(len, ids)]).tolist()
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        sizes, starts = self.words.find([word for of_text in words for word in of_text])
+        ends = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, words)])]
+        return self.words.numbers[ragged(starts, sizes)].astype(np.uint32), ends.tolist()
 
 
 @functools.lru_cache(maxsize=1)
@@ -156,8 +169,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048,
                text_col: str = "text") -> DataFrame:
     """All texts as pieces of windows of at most ``window`` tokens (a power of two): see ``PIECE``.
 
-    ``tokenizer`` is the path of a ``tokenizer.json`` that every worker can open and whose words
-    never reach across blanks or line feeds. Each text is its tokens and then ``end_id``. Every
+    ``tokenizer`` is the path of a ``tokenizer.json`` that every worker can open. Each text is its tokens and then ``end_id``. Every
     task packs the documents it reads; windows are full but for the last few of a task, which hold
     a power of two. Each token lies in exactly one piece; ``start`` is its place in the document
     and ``offset`` that in its sequence. A null or empty text is ``end_id`` alone. Repeated rows
@@ -184,10 +196,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048,
 
         for batch in batches:
             for part, texts in text_slices(batch, "text"):
-                words = [text.replace("\n", " ").split(" ") for text in texts]
-                sizes, ids = table.find([word for of_text in words for word in of_text])
-                ids = ids.astype("<u4")
-                ends = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, words)])].tolist()
+                ids, ends = table.encode(texts)
                 for doc, low, high in zip(part.column("doc_id").to_pylist(), ends, ends[1:], strict=False):
                     put(packer.add((doc, high - low + 1), np.append(ids[low:high], np.uint32(end_id))))
                 yield taken()
