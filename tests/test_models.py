@@ -28,7 +28,7 @@ def test_flow_classify_quality(spark, sf_mid):
 
 
 def test_tree_description_is_readable(spark, sf_small):
-    data = flow_models.split_flows(flows.flows(spark, sf_small))
+    data = flow_models.with_codes(flow_models.split_flows(flows.flows(spark, sf_small)))
     model = flow_models.fit_classifier(data.where("is_train"), "decision_tree")
     text = flow_models.tree_description(model)
     assert text.startswith("DecisionTreeClassificationModel") and "If (feature" in text

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawl.operators.windows import total_before
@@ -58,3 +58,70 @@ def frequency_index(df: DataFrame, cols: Sequence[str], suffix: str = "_label",
         d = F.broadcast(d) if small else d
         out = out.join(d, F.col(c).cast("string") == F.col("__v"), "left").drop("__v")
     return out
+
+
+# How learned values can be numbered; equally frequent ones follow each other by text.
+ORDERS = {
+    "most_frequent": [F.desc, F.asc], "least_frequent": [F.asc, F.asc],
+    "text": [None, F.asc], "text_descending": [None, F.desc],
+}
+
+
+class Categories:
+    """Numbers for the values that some columns held when they were learned, to encode later data with.
+
+    They are a table, ``name, value, index``, that is written once and joined to the data, so they may
+    be as many as the rows. ``counts`` has the number of values of each column.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+        sizes = table.groupBy("name").agg(F.count("*").alias("n"), F.sum(F.octet_length("value") + ENTRY_BYTES).alias("size"))
+        held = {row["name"]: row for row in sizes.collect()}
+        self.counts = {name: row["n"] for name, row in held.items()}
+        self.small = {name for name, row in held.items() if row["size"] <= BROADCAST_BYTES}
+
+    @classmethod
+    def learn(cls, df: DataFrame, cols: Sequence[str], path: str, order: str = "most_frequent") -> Categories:
+        """Numbers the distinct non-null values of ``cols`` from 0 in one of ``ORDERS`` and writes them to ``path``."""
+        by_count, by_text = ORDERS[order]
+        ranked = ([by_count("n")] if by_count else []) + [by_text("value")]
+        kept: list[DataFrame] = []
+        counts = value_counts(df, cols).withColumn("one", F.lit(1))
+        numbered = total_before(counts, "name", ranked, "one", "index", kept)
+        numbered.select("name", "value", F.col("index").cast("double").alias("index")).write.parquet(path)
+        kept[0].unpersist()
+        return cls.load(df.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Categories:
+        return cls(spark.read.schema("name string, value string, index double").parquet(path))
+
+    def encode(self, df: DataFrame, names: dict[str, str], invalid: str = "keep") -> DataFrame:
+        """Adds the number of each column's value under the name that ``names`` gives.
+
+        Null values and those not learned get the number after the last (``keep``), or their rows are
+        dropped (``drop``), or the job fails when it meets one (``fail``).
+        """
+        if invalid not in ("keep", "drop", "fail"):
+            raise ValueError("invalid must be keep, drop or fail")
+        for col, name in names.items():
+            held = self.table.where(F.col("name") == col).select(F.col("value").alias("__value"), F.col("index").alias(name))
+            held = F.broadcast(held) if col in self.small else held
+            df = df.join(held, F.col(col).cast("string") == F.col("__value"), "inner" if invalid == "drop" else "left").drop("__value")
+            if invalid == "keep":
+                df = df.withColumn(name, F.coalesce(name, F.lit(float(self.counts.get(col, 0)))))
+            elif invalid == "fail":
+                said = F.concat(F.lit(f"{col} holds a value that was not learned: "), F.coalesce(F.col(col).cast("string"), F.lit("null")))
+                df = df.withColumn(name, F.when(F.col(name).isNull(), F.raise_error(said).cast("double")).otherwise(F.col(name)))
+        return df
+
+    def one_hot(self, col: str, index: str, drop_last: bool = False, invalid_slot: bool = False) -> Column:
+        """The number of ``col``'s value as a vector that is 1 in its slot; no slot for a value not learned unless wanted."""
+        slots = self.counts.get(col, 0) + int(invalid_slot) - int(drop_last)
+        at = F.col(index).cast("int")
+        if slots <= 0:
+            return F.array().cast("array<double>")
+        return F.when((at >= 0) & (at < slots), F.concat(F.array_repeat(F.lit(0.0), at), F.array(F.lit(1.0)),
+                                                        F.array_repeat(F.lit(0.0), F.lit(slots - 1) - at))
+                      ).otherwise(F.array_repeat(F.lit(0.0), slots))

@@ -59,9 +59,12 @@ def repeated_prefixes(df: DataFrame, n: str, ch: str = "a") -> DataFrame:
 
 
 def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame], keep_going: Column,
-                  max_rounds: int = 1000, checkpoint_every: int = 10) -> DataFrame:
+                  max_rounds: int = 1000, checkpoint_every: int = 10, together: bool = False) -> DataFrame:
     """Apply ``step`` at least once; rows passing ``keep_going`` are fed back, the rest are emitted.
 
+    With ``together``, all rows are fed back as long as any of them passes ``keep_going``, for steps
+    in which rows depend on each other; all are emitted at the end, and each round is checkpointed.
+
     Stops when no row is fed back; rows left after ``max_rounds`` are an error. Lineage is cut every
     ``checkpoint_every`` rounds with a reliable checkpoint in the shared checkpoint folder,
     so a lost executor never forces a replay from the first round.
@@ -71,6 +74,11 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame], keep_go
     current = df
     for i in range(max_rounds):
         current = step(current)
+        if together:
+            current = current.checkpoint(eager=True)
+            if current.where(keep_going).isEmpty():
+                return current
+            continue
         emitted = current.where(~keep_going)
         done = emitted if done is None else done.unionByName(emitted)
         current = current.where(keep_going)

@@ -20,15 +20,19 @@ def _asc(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
-def total_before(df: DataFrame, group: str, order: Sequence[Column], amount: str, out: str) -> DataFrame:
+def total_before(df: DataFrame, group: str, order: Sequence[Column], amount: str, out: str,
+                 kept: list[DataFrame] | None = None) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over the rows of the same ``group`` that come before in ``order``.
 
     ``order`` must tell a group's rows apart, and ``group`` must not be null. Rows are dealt to
     tasks by ranges of that order; each range sums its own rows and adds what the ranges before it
     hold, so a group of any size is spread over tasks. The totals sent to every task number one
-    per range and group. The dealt rows are kept in storage, as both sums refer to the same ranges.
+    per range and group. The dealt rows are kept in storage, as both sums refer to the same ranges; a
+    caller that wants to release them gets them in ``kept``.
     """
     dealt = df.repartitionByRange(group, *order).withColumn("__range", F.spark_partition_id()).persist()
+    if kept is not None:
+        kept.append(dealt)
     earlier = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     totals = (dealt.groupBy(group, "__range").agg(F.sum(amount).alias("__total"))
               .select(group, "__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before")))
@@ -55,14 +59,6 @@ def interval_since_previous(df: DataFrame, keys: Sequence[str], ts: str,
     return df.withColumn(out, F.coalesce(gap, first_fill.cast("double")))
 
 
-def lag_gap(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str,
-            default: int | None = 0, out: str = "gap") -> DataFrame:
-    """Previous value of ``col`` in the key, and the difference from it."""
-    w = Window.partitionBy(*keys).orderBy(*_asc(order))
-    prev = F.lag(col, 1, default).over(w) if default is not None else F.lag(col, 1).over(w)
-    return df.withColumn("prev_" + col, prev).withColumn(out, F.col(col) - F.col("prev_" + col))
-
-
 def previous_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                     chunk: Column, out: str = "previous") -> DataFrame:
     """``value`` of the previous row of the same key (null for the first row).
@@ -87,6 +83,18 @@ def previous_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
             .drop("__prev", "__carry", "__chunk"))
 
 
+def lag_gap(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, chunk: Column,
+            default: int | None = None, out: str = "gap") -> DataFrame:
+    """Add the previous value of ``col`` in the key, ``prev_<col>``, and the difference from it.
+
+    A key's first row takes ``default`` as the value before. ``chunk`` is as in :func:`previous_in_key`.
+    """
+    before = previous_in_key(df, keys, order, col, chunk, out=f"prev_{col}")
+    if default is not None:
+        before = before.withColumn(f"prev_{col}", F.coalesce(f"prev_{col}", F.lit(default)))
+    return before.withColumn(out, F.col(col) - F.col(f"prev_{col}"))
+
+
 def moving_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str,
                chunk: Column, out: str = "moving_sum") -> DataFrame:
     """Sum of a row's ``col`` and the previous row's in the same key (the row alone when first)."""

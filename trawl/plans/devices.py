@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trawl.functions.fields import decode_utf8, parse_datetime, split_fields, with_computed
 from trawl.operators.relational import upsert_by_key
+from trawl.operators.runs import value_runs
 from trawl.operators.windows import sequence_number
 from trawl.session import scratch_path
 from trawl.sources.files import read_table
@@ -315,3 +316,30 @@ k AS (SELECT p FROM r WHERE len(p) >= 9)
 SELECT DISTINCT event_time, mac, ip FROM (SELECT p[1] AS event_time, p[6] AS mac, p[8] AS ip FROM k
                                           UNION ALL SELECT p[1], p[7], p[9] FROM k)
 """
+
+
+def ip_history(env: DataFrame) -> DataFrame:
+    """The periods in which each MAC kept an address: ``mac, seq, ip, first_seen, last_seen, sightings``.
+
+    Equal sightings count once. Periods are put together per hour and then joined, so a busy MAC is spread over tasks.
+    """
+    found = value_runs(sightings(env).distinct(), ["mac"], ["event_time", "ip"], "ip", F.date_trunc("hour", "event_time"), {
+        "first_seen": ("min", "event_time"), "last_seen": ("max", "event_time"), "sightings": ("count", "event_time")})
+    return found.select("mac", "seq", "ip", "first_seen", "last_seen", "sightings")
+
+
+def device_ip_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which address each device used when, from both ends of every device log record."""
+    return ip_history(read_table(spark, base, "device_log", ["value"]))
+
+
+DEVICE_IP_HISTORY_SQL = """
+WITH r AS (SELECT string_split(decode(value), chr(1)) AS p FROM device_log),
+k AS (SELECT try_strptime(p[1], '%Y-%m-%d %H:%M:%S') AS event_time, p FROM r WHERE len(p) >= 9 AND p[6] <> '' AND p[7] <> ''),
+s AS (SELECT event_time, p[6] AS mac, p[8] AS ip FROM k WHERE event_time IS NOT NULL
+      UNION SELECT event_time, p[7], p[9] FROM k WHERE event_time IS NOT NULL),
+n AS (SELECT *, CASE WHEN lag(ip) OVER (PARTITION BY mac ORDER BY event_time, ip) = ip THEN 0 ELSE 1 END AS new FROM s),
+g AS (SELECT *, sum(new) OVER (PARTITION BY mac ORDER BY event_time, ip) AS seq FROM n)
+SELECT mac, CAST(seq AS BIGINT) AS seq, ip, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS sightings
+FROM g GROUP BY mac, seq, ip
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawl.operators import matrix
+from trawl.operators.encoding import Categories
 from trawl.operators.models import classification_metrics, split_flag
 from trawl.operators.windows import occurrence_number
 from trawl.plans.flows import FEATURE_NAMES, NUMERIC_DIMS, TARGET_IP, flow_features, flows
@@ -27,6 +28,7 @@ from trawl.session import scratch_path
 
 SEED = 11
 TRAIN_FRACTION = 0.7
+HOST_CODES = {"mac": "mac_index", "src_ip": "src_ip_index"}
 
 
 def split_flows(valid: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:
@@ -36,11 +38,20 @@ def split_flows(valid: DataFrame, train_fraction: float = TRAIN_FRACTION, seed:
         .drop("__occ").withColumn("label", F.col("label").cast("double"))
 
 
+def with_codes(data: DataFrame, path: str | None = None) -> DataFrame:
+    """Add ``mac_index`` and ``src_ip_index``, frequency ranks among the training rows.
+
+    Hosts that training rows don't hold share the number after the last. The ranks are written to
+    ``path``, by default a new folder in the checkpoint folder, so that later lines can be coded too.
+    """
+    path = path or scratch_path(data.sparkSession, "host-codes")
+    codes = Categories.learn(data.where("is_train"), list(HOST_CODES), path)
+    return codes.encode(data, HOST_CODES)
+
+
 def _prep_stages(pca_k: int | None, normalize: bool = True, scale: bool = False) -> list:
-    """Indexers for MAC and source IP, assembly into 8 features, then optional projection and scaling."""
-    stages = [StringIndexer(inputCols=["mac", "src_ip"], outputCols=["mac_index", "src_ip_index"],
-                            handleInvalid="keep", stringOrderType="frequencyDesc"),
-              VectorAssembler(inputCols=FEATURE_NAMES, outputCol="raw_features")]
+    """Assembly of coded flows into 8 features, then optional projection and scaling."""
+    stages = [VectorAssembler(inputCols=FEATURE_NAMES, outputCol="raw_features")]
     current = "raw_features"
     if pca_k:
         stages.append(PCA(k=min(pca_k, len(FEATURE_NAMES)), inputCol=current, outputCol="pca_features"))
@@ -82,15 +93,14 @@ def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
 def flow_classify(spark: SparkSession, base: str, target_ip: str = TARGET_IP) -> DataFrame:
     """Held-out quality of four classifiers telling target-server flows from other flows.
 
-    The indexers are fitted once and each projection size once, on training rows; the
+    Hosts are coded once and each projection size is fitted once, on training rows; the
     projected training rows are kept for the models that share them, and the four
     independent models are fitted concurrently (Spark runs their jobs side by side).
     """
     from concurrent.futures import ThreadPoolExecutor
-    data = split_flows(flows(spark, base, target_ip)).persist()
-    train, test = data.where("is_train"), data.where("NOT is_train")
-    index = Pipeline(stages=_prep_stages(None, normalize=False)[:2]).fit(train)
-    indexed_train, indexed_test = index.transform(train), index.transform(test)
+    data = with_codes(split_flows(flows(spark, base, target_ip))).persist()
+    assembled = _prep_stages(None, normalize=False)[0].transform(data)
+    indexed_train, indexed_test = assembled.where("is_train"), assembled.where("NOT is_train")
     projections = {}
     for _, k in CLASSIFIERS.values():
         if k not in projections:
@@ -122,8 +132,12 @@ CLASS_TEXT = {0: "target", 1: "other"}
 
 def flow_score_lines(spark: SparkSession, base: str, model_path: str | None = None,
                      target_ip: str = TARGET_IP) -> DataFrame:
-    """Fit the decision-tree pipeline on training lines, save it, and score every valid line."""
-    data = split_flows(flows(spark, base, target_ip))
+    """Fit the decision-tree pipeline on training lines, save it, and score every valid line.
+
+    The pipeline is saved under ``model_path`` and the host codes under the same path with ``-codes``.
+    """
+    path = model_path or scratch_path(spark, "flow-score-pipeline")
+    data = with_codes(split_flows(flows(spark, base, target_ip)), f"{path}-codes")
     data = data.withColumn("class_text", F.when(F.col("label") == 0, CLASS_TEXT[0]).otherwise(CLASS_TEXT[1]))
     label_indexer = StringIndexer(inputCol="class_text", outputCol="class_index").fit(data.where("is_train"))
     stages = _prep_stages(9) + [
@@ -131,7 +145,7 @@ def flow_score_lines(spark: SparkSession, base: str, model_path: str | None = No
         DecisionTreeClassifier(maxDepth=9, seed=SEED, labelCol="class_index"),
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=label_indexer.labels)]
     model = Pipeline(stages=stages).fit(data.where("is_train"))
-    model.write().save(model_path or scratch_path(spark, "flow-score-pipeline"))
+    model.write().save(path)
     scored = model.transform(data)
     prob = F.array_max(vector_to_array("probability"))
     return scored.select("mac", "src_ip", "dest_ip", "time", "predicted_label", prob.alias("probability"))
@@ -139,7 +153,7 @@ def flow_score_lines(spark: SparkSession, base: str, model_path: str | None = No
 
 def flow_boosted_trees(spark: SparkSession, base: str, target_ip: str = TARGET_IP) -> DataFrame:
     """Gradient-boosted trees (10 iterations): held-out accuracy, weighted F1 and ROC area."""
-    data = split_flows(flows(spark, base, target_ip)).persist()
+    data = with_codes(split_flows(flows(spark, base, target_ip))).persist()
     train, test = data.where("is_train"), data.where("NOT is_train")
     model = Pipeline(stages=_prep_stages(9) + [GBTClassifier(maxIter=10, seed=SEED)]).fit(train)
     pred = model.transform(test).persist()
@@ -150,7 +164,7 @@ def flow_boosted_trees(spark: SparkSession, base: str, target_ip: str = TARGET_I
 
 def flow_logistic_binary(spark: SparkSession, base: str, target_ip: str = TARGET_IP) -> DataFrame:
     """Binary logistic regression on standardised features (regularisation 0.3, elastic-net mixing 0.8)."""
-    data = split_flows(flows(spark, base, target_ip))
+    data = with_codes(split_flows(flows(spark, base, target_ip)))
     train, test = data.where("is_train"), data.where("NOT is_train")
     lr = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="binomial")
     model = Pipeline(stages=_prep_stages(None, normalize=False, scale=True) + [lr]).fit(train)
