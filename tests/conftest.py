@@ -29,6 +29,11 @@ def sf_mid():
     return os.path.join(DATA_DIR, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_large():
+    return os.path.join(DATA_DIR, "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_DIR, "odd")

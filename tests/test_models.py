@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trawl.plans import documents, embeddings, flow_models, flows, media
+from trawl.plans import documents, embeddings, films, flow_models, flows, media
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +148,47 @@ def test_embedding_models(spark, sf_mid):
     bk = embeddings.embedding_bisecting_kmeans(spark, sf_mid).collect()
     assert sum(r["rows"] for r in bk) == len(x)
     assert sum(r["cost"] for r in bk) <= ((x - x.mean(0)) ** 2).sum() + 1e-9
+
+
+def test_recommended_films_are_the_best_unseen(spark, sf_small, workdir):
+    from pyspark.ml.recommendation import ALSModel
+    past = media._ratings(spark, sf_small).where(F.col("ts") < films.RECOMMEND_FROM)
+    media.rating_model().fit(past).write().save(f"{workdir}/als")
+    model = ALSModel.load(f"{workdir}/als")
+    seen = {}
+    for user, film in past.select("user_id", "movie_id").collect():
+        seen.setdefault(user, set()).add(film)
+    of_user, of_film = ({r["id"]: np.array(r["features"], float) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    best = films.best_unseen(model, past.select("user_id", "movie_id").distinct(), 3).collect()
+    found = {user: [(r["movie_id"], r["score"]) for r in sorted(best, key=lambda r: r["rank"]) if r["user_id"] == user] for user in of_user}
+    for user, factors in of_user.items():
+        scores = sorted((-(factors @ f), film) for film, f in of_film.items() if film not in seen[user])[:3]
+        assert np.allclose([s for _, s in found[user]], [-s for s, _ in scores])
+        assert not seen[user] & {film for film, _ in found[user]}
+
+
+def test_recommended_films_are_rated_higher(spark, sf_large):
+    ratings = media._ratings(spark, sf_large)
+    past, later = (ratings.where(c) for c in (F.col("ts") < films.RECOMMEND_FROM, F.col("ts") >= films.RECOMMEND_FROM))
+    for keys in (["user_id"], ["movie_id"]):
+        later = later.join(past.select(*keys).distinct(), keys, "left_semi")
+    later = later.join(past, ["user_id", "movie_id"], "left_anti").persist()
+    hits = later.join(films.film_recommendations(spark, sf_large), ["user_id", "movie_id"])
+    assert hits.agg(F.avg("rating")).first()[0] > later.agg(F.avg("rating")).first()[0]
+
+
+def test_topics_fit_better_than_none(spark, sf_mid):
+    row = documents.doc_topic_quality(spark, sf_mid).first()
+    counts = [r["n"] for r in documents.doc_count_vectorize(spark, sf_mid).groupBy("term").agg(F.sum("count").alias("n")).collect()]
+    shares = np.array(counts) / sum(counts)
+    assert row["tokens"] == sum(counts)
+    assert row["log_perplexity"] < -(shares * np.log(shares)).sum()
+
+
+def test_vectors_come_back_from_all_coefficients(spark, sf_small):
+    vectors = embeddings._vectors(spark, sf_small).select("vec_id", "x")
+    whole = embeddings.compress_vectors(vectors, F.size("dct")).join(vectors, "vec_id").collect()
+    assert all(np.allclose(r["x"], r["restored"]) for r in whole if r["x"])
+    for r in embeddings.embedding_dct_compress(spark, sf_small).join(vectors, "vec_id").where("kept is not null").collect():
+        x, back = np.array(r["x"]), np.array(r["restored"])
+        assert np.isclose(((x - back) ** 2).sum(), (1 - r["kept"]) * (x ** 2).sum(), atol=1e-9)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import threading
+import time
 
 
 from trawl.plans import devices, edits, words
@@ -192,3 +194,63 @@ def test_token_stream_and_inventory_restart_without_repeats(spark, workdir):
     assert again.count() == 20 and again.select("offset", "pos").distinct().count() == 20
     inv = {r["mac"]: r for r in devices.device_inventory(spark, workdir, root=inv_root).collect()}
     assert inv["m2"]["latest_ip"] == "2.2.2.7" and inv["m2"]["first_seen"].second == 1 and "m9" in inv
+
+
+def _edits_from(first_id, rows):
+    """Made-up edits of (second, user, bytes)."""
+    t0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    return [(first_id + i, t0 + dt.timedelta(seconds=s), user, "t", size) for i, (s, user, size) in enumerate(rows)]
+
+
+def test_state_of_idle_editors_is_freed_and_late_edits_stay(spark, workdir):
+    root = f"{workdir}/run"
+
+    def editors_in_state():
+        return {r[0] for r in spark.read.format("statestore").load(f"{root}/checkpoint").select("key.*").collect()}
+
+    _write_batches(spark, workdir, "page_edits", [_edits_from(1, [(10, "a", 1), (10, "b", 1)])], EDIT_SCHEMA)
+    edits.stream_ttl_counts(spark, workdir, root=root, idle_ms=1000)
+    assert editors_in_state() == {"a", "b"}
+    time.sleep(1.2)
+    _write_batches(spark, workdir, "page_edits", [_edits_from(3, [(3, "c", 1), (11, "a", 1)])], EDIT_SCHEMA)
+    found = edits.stream_ttl_counts(spark, workdir, root=root, idle_ms=1000)
+    assert editors_in_state() == {"a", "c"}
+    assert {r["edit_id"]: r["count"] for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 2}
+
+
+def test_windows_make_one_message_whatever_the_batches(spark, workdir):
+    # The first window is cut by a restart; an edit of it comes late, and one row has no user.
+    rows = [_edits_from(1, [(1, "a,(b)", 5), (2, "c", -3), (3, None, 9)]), _edits_from(4, [(12, "c", 4), (4, "a,(b)", 6)])]
+    _write_batches(spark, workdir, "page_edits", rows[:1], EDIT_SCHEMA)
+    root = f"{workdir}/run"
+    assert edits.edit_window_messages(spark, workdir, "30 seconds", root, 1, finished=False).count() == 0
+    _write_batches(spark, workdir, "page_edits", rows[1:], EDIT_SCHEMA)
+    found = edits.edit_window_messages(spark, workdir, "30 seconds", root, 1)
+    assert sorted((r["window_start"].second, r["key"], r["value"]) for r in found.collect()) == [
+        (0, "a,(b)", "(a,(b),11)"), (0, "c", "(c,-3)"), (10, "c", "(c,4)")]
+    sent = edits.as_bytes(found.where("key = 'c'").orderBy("window_start")).collect()
+    assert [(bytes(r["key"]), bytes(r["value"])) for r in sent] == [(b"c", b"(c,-3)"), (b"c", b"(c,4)")]
+
+
+def test_dropped_rows_are_those_of_the_one_stream(spark, workdir):
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    dropped = {}
+    try:
+        for name, late in (("few", 1), ("many", 4)):
+            # Spark drops late rows from the second batch after the one that moved the clock.
+            lines = [_lines(1, [f"{_at(100)},a"]), _lines(2, [f"{_at(101)},a"])] + [_lines(10 + i, [f"{_at(i)},a"]) for i in range(late)] + [_lines(50, [f"{_at(200)},a"])]
+            _write_batches(spark, f"{workdir}/{name}", "word_lines", lines, LINE_SCHEMA)
+
+        def run(name):
+            source = words.parse_lines(words.sio.stream_table(spark, f"{workdir}/{name}", "word_lines", max_files_per_trigger=1))
+            counts = words.window_counts(source, "event_time", "5 seconds", delay="0 seconds")
+            dropped[name] = words.sio.run_counting_drops(counts, f"{workdir}/{name}-ckpt", f"{workdir}/{name}-out")
+
+        both = [threading.Thread(target=run, args=(name,)) for name in ("few", "many")]
+        for thread in both:
+            thread.start()
+        for thread in both:
+            thread.join(120)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert dropped == {"few": 1, "many": 4}

@@ -128,12 +128,16 @@ def explode_positions(c: str | Column) -> Column:
     return F.posexplode(col_of(c))
 
 
-def split_product(df, cols: Sequence[str], sep: str = ","):
-    """Per-row product of several separated lists (chained lateral views)."""
-    out = df
+def split_product(df, cols: Sequence[str], sep: str = ",", positions: bool = False):
+    """Per-row product of several separated lists (chained lateral views).
+
+    Each list's column holds its item; with ``positions``, ``<column>_pos`` counts them from 0.
+    """
     for c in cols:
-        out = out.withColumn(c, F.explode(F.split(F.col(c), _literal_pattern(sep), -1)))
-    return out
+        items = F.posexplode(F.split(F.col(c), _literal_pattern(sep), -1)).alias("__pos", "__item")
+        df = df.select("*", items).withColumn(c, F.col("__item")).drop("__item")
+        df = df.withColumnRenamed("__pos", f"{c}_pos") if positions else df.drop("__pos")
+    return df
 
 
 def with_computed(df, name: str, expr: Column):

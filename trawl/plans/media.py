@@ -175,11 +175,11 @@ def rating_coordinate_matrix(spark: SparkSession, base: str) -> DataFrame:
     return rating_entries(_ratings(spark, base))
 
 
-_ENTRIES = """(SELECT user_id AS i, movie_id AS j, CAST(max({'ts': ts, 'rating': rating}).rating AS DOUBLE) AS value
+RATING_ENTRIES_SQL = """(SELECT user_id AS i, movie_id AS j, CAST(max({'ts': ts, 'rating': rating}).rating AS DOUBLE) AS value
 FROM ratings GROUP BY user_id, movie_id)"""
 
-RATING_COORDINATE_MATRIX_SQL = f"""SELECT i, j, value, (SELECT max(i) + 1 FROM {_ENTRIES}) AS n_rows,
-(SELECT max(j) + 1 FROM {_ENTRIES}) AS n_cols FROM {_ENTRIES}"""
+RATING_COORDINATE_MATRIX_SQL = f"""SELECT i, j, value, (SELECT max(i) + 1 FROM {RATING_ENTRIES_SQL}) AS n_rows,
+(SELECT max(j) + 1 FROM {RATING_ENTRIES_SQL}) AS n_cols FROM {RATING_ENTRIES_SQL}"""
 
 
 def rating_block_matrix(spark: SparkSession, base: str, rows_per_block: int = 1024,
@@ -194,7 +194,7 @@ def rating_block_matrix(spark: SparkSession, base: str, rows_per_block: int = 10
 
 
 RATING_BLOCK_MATRIX_SQL = f"""SELECT i // 1024 AS block_i, j // 1024 AS block_j, count(*) AS nnz, sum(value) AS value_sum
-FROM {_ENTRIES} GROUP BY 1, 2"""
+FROM {RATING_ENTRIES_SQL} GROUP BY 1, 2"""
 
 
 def movie_cooccurrence_gram(spark: SparkSession, base: str, block_size: int = 1024) -> DataFrame:
@@ -215,7 +215,7 @@ def movie_cooccurrence_gram(spark: SparkSession, base: str, block_size: int = 10
 
 
 MOVIE_COOCCURRENCE_GRAM_SQL = f"""SELECT a.j AS j, b.j AS k, sum(a.value * b.value) AS value
-FROM {_ENTRIES} a JOIN {_ENTRIES} b ON a.i = b.i GROUP BY a.j, b.j"""
+FROM {RATING_ENTRIES_SQL} a JOIN {RATING_ENTRIES_SQL} b ON a.i = b.i GROUP BY a.j, b.j"""
 
 
 # ---------------------------------------------------------------- splits, sampling, models
@@ -225,6 +225,12 @@ def ratings_train_test_split(spark: SparkSession, base: str, weights=(0.6, 0.4),
     return stats.hash_split(_ratings(spark, base), list(weights), seed)
 
 
+def rating_model(rank: int = 10, max_iter: int = 10, reg: float = 0.01, seed: int = SEED) -> ALS:
+    """The factorisation of ratings into viewer and film factors."""
+    return ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="rating",
+               coldStartStrategy="drop", nonnegative=True, seed=seed)
+
+
 def als_ratings(spark: SparkSession, base: str, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
                 seed: int = SEED, model_path: str | None = None) -> DataFrame:
     """Explicit-feedback ALS fitted on 60% of ratings, scored on held-out pairs; the model is saved.
@@ -234,9 +240,7 @@ def als_ratings(spark: SparkSession, base: str, rank: int = 10, max_iter: int =
     """
     r = _ratings(spark, base).withColumn("is_train", split_flag(["user_id", "movie_id", "ts"], 0.6, seed))
     train, test = r.where("is_train"), r.where("NOT is_train")
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="rating",
-              coldStartStrategy="drop", nonnegative=True, seed=seed)
-    model = als.fit(train)
+    model = rating_model(rank, max_iter, reg, seed).fit(train)
     model.write().save(model_path or scratch_path(spark, "als-model"))
     scored = model.transform(test)
     m = regression_metrics(scored, "rating")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawl import schemas
+from trawl.functions.fields import split_product
 from trawl.functions.json import has_member, is_json_object
 from trawl.sources.files import read_table, write_csv
 
@@ -198,6 +199,80 @@ FROM payment_remarks
 """
 
 
+# Settlement date: a day right after its key.
+SETTLED_PATTERN = "SettleDate:([0-9]{4}-[0-9]{2}-[0-9]{2})"
+
+
+def platform_daily_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, items and revenue per settlement day and sales platform.
+
+    Remarks without a platform or a day count under null. Each remark is summed up before any shuffle.
+    """
+    r = F.col("remark")
+    parts = [F.regexp_extract_all(r, F.lit(ITEM_PATTERN), i) for i in (2, 3)]
+    amounts = F.zip_with(*parts, lambda price, n: (price.cast("decimal(18,2)") * n.cast("decimal(9,0)")).cast("decimal(28,2)"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    remarks = read_table(spark, base, "payment_remarks").select(
+        F.regexp_extract(r, SETTLED_PATTERN, 1).try_cast("date").alias("day"),
+        F.nullif(F.regexp_extract(r, PLATFORM_PATTERN, 1), F.lit("")).alias("platform"),
+        F.aggregate(parts[1], F.lit(0).cast("long"), lambda total, n: total + n.cast("long")).alias("items"),
+        F.aggregate(amounts, zero, lambda total, x: (total + x).cast("decimal(28,2)")).alias("revenue"))
+    return remarks.groupBy("day", "platform").agg(F.count("*").alias("orders"), F.sum("items").alias("items"),
+                                                  F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+
+
+PLATFORM_DAILY_SALES_SQL = """
+WITH r AS (SELECT TRY_CAST(nullif(regexp_extract(remark, 'SettleDate:([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE) AS day,
+                  nullif(regexp_extract(remark, '[0-9]+[|][0-9]+[|]([A-Za-z一-龥]*)', 1), '') AS platform,
+                  regexp_extract_all(remark, '#([^#^]*)\\^CNY([0-9]+[.][0-9]+)\\^([0-9]+)', 2) AS pr,
+                  regexp_extract_all(remark, '#([^#^]*)\\^CNY([0-9]+[.][0-9]+)\\^([0-9]+)', 3) AS qt FROM payment_remarks),
+t AS (SELECT day, platform, coalesce(list_sum([CAST(q AS BIGINT) FOR q IN qt]), 0) AS items,
+             coalesce(list_sum([CAST(pr[i] AS DECIMAL(18,2)) * CAST(qt[i] AS INTEGER) FOR i IN range(1, len(pr) + 1)]), 0) AS revenue FROM r)
+SELECT day, platform, count(*) AS orders, CAST(sum(items) AS BIGINT) AS items, CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue
+FROM t GROUP BY 1, 2
+"""
+
+
+# ---------------------------------------------------------------- shop listings
+
+SALE = "source string, monthSales bigint, userCount bigint, score string"
+
+
+def listing_rows(listings: DataFrame) -> DataFrame:
+    """Every combination of an area, a goods id and a sale of the same listing, with their positions.
+
+    List items stay as written, empty ones too. Null elements of the array of sales make no row but
+    keep their position, and so do sales without a usable score, which have none.
+    """
+    # A text that isn't one complete array makes no rows; Spark alone would read a cut one as far as it goes.
+    whole = F.when(F.json_array_length("sale_info").isNotNull(), F.from_json("sale_info", f"array<struct<{SALE}>>"))
+    sales = (listings.select("listing_id", "areas", "goods_ids", F.posexplode(whole).alias("sale_pos", "sale"))
+             .where("sale is not null"))
+    rows = split_product(sales, ["areas", "goods_ids"], positions=True)
+    score = F.when(F.col("sale.score").rlike("^-?[0-9]+([.][0-9]+)?$"), F.col("sale.score").try_cast("double"))
+    return rows.select("listing_id", F.col("areas_pos").alias("area_pos"), F.col("areas").alias("area"),
+                       F.col("goods_ids_pos").alias("goods_pos"), F.col("goods_ids").alias("goods_id"), "sale_pos",
+                       "sale.source", F.col("sale.monthSales").alias("month_sales"), F.col("sale.userCount").alias("user_count"),
+                       score.alias("score"))
+
+
+def sales_json_rows(spark: SparkSession, base: str) -> DataFrame:
+    """All listings as typed rows, one for each area, goods id and sale."""
+    return listing_rows(read_table(spark, base, "shop_listings"))
+
+
+SALES_JSON_ROWS_SQL = """
+WITH l AS (SELECT listing_id, string_split(areas, ',') AS a, string_split(goods_ids, ',') AS g, try_cast(sale_info AS JSON) AS s
+           FROM shop_listings),
+s AS (SELECT *, unnest(range(CASE WHEN json_type(s) = 'ARRAY' THEN json_array_length(s) ELSE 0 END::BIGINT)) AS k FROM l),
+r AS (SELECT *, json_extract(s, '$[' || k || ']') AS o FROM s)
+SELECT listing_id, CAST(i AS INTEGER) AS area_pos, a[i + 1] AS area, CAST(j AS INTEGER) AS goods_pos, g[j + 1] AS goods_id,
+       CAST(k AS INTEGER) AS sale_pos, o->>'$.source' AS source, TRY_CAST(o->>'$.monthSales' AS BIGINT) AS month_sales,
+       TRY_CAST(o->>'$.userCount' AS BIGINT) AS user_count, TRY_CAST(o->>'$.score' AS DOUBLE) AS score
+FROM r, range(0, len(a)) t(i), range(0, len(g)) u(j) WHERE json_type(o) = 'OBJECT'
+"""
+
+
 # ---------------------------------------------------------------- film catalogue
 
 def catalogue_fields(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ replayed batch overwrites its own output instead of adding to it.
 from __future__ import annotations
 
 import threading
+from collections import Counter, defaultdict
 from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from trawl.sources.files import read_table
 
 
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def table_pattern(base: str, name: str) -> str:
     """A path pattern matching exactly the files of table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{name}[.]parquet"
@@ -96,47 +100,59 @@ def kafka_write(df: DataFrame, servers: str, topic: str, checkpoint: str, mode:
 
 def run_available(df: DataFrame, checkpoint: str, mode: str = "append",
                   batch_fn: Callable[[DataFrame, int], None] | None = None,
-                  path: str | None = None, fmt: str = "parquet") -> StreamingQuery:
+                  path: str | None = None, fmt: str = "parquet", empty_batches: bool = True) -> StreamingQuery:
     """Run a streaming query over everything available now, then stop.
 
     Output goes to ``batch_fn`` (``foreachBatch``) or to a file sink at ``path``.
-    Restarting with the same checkpoint resumes after the last committed batch.
+    Restarting with the same checkpoint resumes after the last committed batch. Queries whose state
+    expires by processing time need ``empty_batches`` off: Spark would run batches without data for
+    ever, waiting for the next timeout. Such state then expires with the next batch that has data.
     """
-    q = start_stream(df, checkpoint, mode, batch_fn=batch_fn, path=path, fmt=fmt, available_now=True)
+    conf = df.sparkSession.conf
+    before = conf.get(EMPTY_BATCHES)
+    conf.set(EMPTY_BATCHES, str(empty_batches).lower())
+    try:  # a query keeps the settings that it was started with
+        q = start_stream(df, checkpoint, mode, batch_fn=batch_fn, path=path, fmt=fmt, available_now=True)
+    finally:
+        conf.set(EMPTY_BATCHES, before)
     q.awaitTermination()
     return q
 
 
 class DroppedRows(StreamingQueryListener):
-    """Adds up the rows that watermarks drop, over every batch of the queries that run meanwhile."""
+    """Adds up, for each run of a query, the rows that its watermark dropped over all batches."""
 
     def __init__(self) -> None:
-        self.rows, self.ended = 0, threading.Event()
+        self.rows: Counter[str] = Counter()
+        self.ended: defaultdict[str, threading.Event] = defaultdict(threading.Event)
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
-        self.rows += sum(max(0, op.numRowsDroppedByWatermark) for op in event.progress.stateOperators)
+        self.rows[str(event.progress.runId)] += sum(max(0, op.numRowsDroppedByWatermark) for op in event.progress.stateOperators)
 
     def onQueryIdle(self, event) -> None:
         pass
 
     def onQueryTerminated(self, event) -> None:
-        self.ended.set()
+        self.ended[str(event.runId)].set()
 
 
 def run_counting_drops(df: DataFrame, checkpoint: str, path: str, mode: str = "append") -> int:
-    """As ``run_available`` with a file sink; returns how many rows the watermark dropped."""
+    """As ``run_available`` with a file sink; returns how many rows the watermark dropped.
+
+    Other queries may run in the same session; their rows aren't counted.
+    """
     spark, counter = df.sparkSession, DroppedRows()
     spark.streams.addListener(counter)
     try:
-        run_available(df, checkpoint, mode=mode, path=path)
-        if not counter.ended.wait(60):
+        run = str(run_available(df, checkpoint, mode=mode, path=path).runId)
+        if not counter.ended[run].wait(60):
             raise TimeoutError("the stream's last progress report did not arrive")
     finally:
         spark.streams.removeListener(counter)
-    return counter.rows
+    return counter.rows[run]
 
 
 def start_stream(df: DataFrame, checkpoint: str, mode: str = "append",

@@ -72,26 +72,34 @@ def burst_positions(times_us: np.ndarray, last_us: int | None, last_count: int,
 
 
 def ttl_counts(df: DataFrame, key: str, clock: str, order: list[str], ttl_seconds: float,
-               keep: list[str]) -> DataFrame:
+               keep: list[str], idle_ms: int = 3_600_000) -> DataFrame:
     """Per-key counter that expires ``ttl_seconds`` after its last update, on the ``clock`` column.
 
     Each row gets its position in the key's current burst. State holds the latest clock value
-    and the count, two numbers per key, and is not timed out: a timeout needs a watermark, which
-    would drop late rows. A row that comes late joins the burst that is current.
+    and the count, two numbers per key, and is freed once the key has had no rows for ``idle_ms`` of
+    processing time. That needs no watermark, so no late row is dropped; it joins the burst that is
+    current, or starts one if the state is gone. ``idle_ms`` has to exceed ``ttl_seconds`` and the pause
+    between batches.
     """
+    if idle_ms < ttl_seconds * 1000:
+        raise ValueError("state would be freed before its counter expires")
     ttl_us = int(round(ttl_seconds * 1_000_000))
     fields = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keep)
     data = df.withColumn("__us", F.unix_micros(F.col(clock)))
 
     def step(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         pdf = pd.concat(list(chunks)).sort_values(order, kind="mergesort")
         times = pdf["__us"].to_numpy(dtype="int64")
         last_us, last_count = state.get if state.exists else (None, 0)
         counts = burst_positions(times, last_us, int(last_count), ttl_us)
         state.update((max(int(times[-1]), last_us or 0), int(counts[-1])))
+        state.setTimeoutDuration(idle_ms)
         out = pdf[keep].copy()
         out["count"] = counts
         yield out
 
     return data.groupBy(key).applyInPandasWithState(
-        step, f"{fields}, count long", "last_us long, count long", "append", GroupStateTimeout.NoTimeout)
+        step, f"{fields}, count long", "last_us long, count long", "append", GroupStateTimeout.ProcessingTimeTimeout)
