@@ -56,7 +56,7 @@ def test_many_edited_copies_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     whole = made_up(rng, 101).split()
     texts = [whole[:100], whole]
-    for n in range(1000):
+    for n in range(10_000):
         copy, places = list(whole), rng.choice(np.arange(4, 97, 3), 3, replace=False)
         for at in (1, *places):
             copy[at] = f"new{n}x{at}"

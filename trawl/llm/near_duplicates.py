@@ -5,11 +5,10 @@ lowest hash in each bucket only the number of leading zeros and a few bits after
 Bands of these registers lead to candidates, the share of equal registers estimates their
 Jaccard similarity, and candidates that come close are compared on their full sets.
 
-Documents with the same set are one node. Within a band's bucket, every node is compared with one
-of them, the hub, so work grows with the bucket and not with its square. Where few nodes are then still
-apart from the hub's component, they are compared with all others. Larger buckets are divided by the
-rarest shingles of their documents: two sets that are similar enough have one of these in common, so
-comparing all that share one misses no link.
+Documents with the same set are one node. Within a band's bucket, every node is first compared with a
+few of them, the hubs, so work grows with the bucket and not with its square. That joins nearly all
+that belongs together. What is left between components is found through the rarest shingles of each
+document: two sets that are similar enough have one of these in common, so this misses no link.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trawl.llm.graph import connected_components
@@ -35,8 +34,8 @@ BANDS = (1 << BUCKET_BITS) // BAND_ROWS
 CHANCE = 0.3398
 # How many standard deviations an estimate may lie below the threshold.
 ESTIMATE_SLACK = 5.0
-# A bucket with no more nodes than this outside its hub's component is compared completely.
-FEW = 48
+# Nodes of a bucket that all others are compared with at first.
+HUBS = 4
 PAIRS_TO_SEND = 200_000
 
 SKETCH = "id long, mark long, node long, n_shingles long, registers binary"
@@ -166,15 +165,10 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
         return found
 
     release_shuffles(spark)
-    links = linked(hub_pairs(outside_hubs(shared, None)))
+    links = linked(hub_pairs(shared))
     components = connected_components(links)
-    outside = outside_hubs(shared, components).checkpoint()
-    pairs = close_pairs(outside, shared, components)
-    large = crowded(outside).checkpoint()
-    if not large.isEmpty():
-        apart, members = (rows.join(large, "bucket", "left_semi").select("node").distinct() for rows in (outside, shared))
-        pairs = pairs.union(rare_pairs(apart, with_components(members, components), texts, shingle, percent)).distinct()
-    components = connected_components(links.union(linked(pairs)))
+    members = with_components(near.select("node", "n_shingles"), components)
+    components = connected_components(links.union(linked(rare_pairs(members, texts, shingle, percent))))
     remove_scratch(spark, staged)
     return components
 
@@ -187,11 +181,9 @@ def only_needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(nodes), "node", "left_semi")
 
 
-def with_components(shared: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Adds ``component`` to ``node, bucket``; nodes without links are their own."""
-    if components is None:
-        return shared.withColumn("component", F.col("node"))
-    return shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Adds ``component`` to rows with a ``node``; nodes without links are their own."""
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def with_company_size(shared: DataFrame) -> DataFrame:
@@ -201,87 +193,72 @@ def with_company_size(shared: DataFrame) -> DataFrame:
     return shared.join(company, "node").select("node", "bucket", "company")
 
 
-def outside_hubs(shared: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Nodes outside the component of their bucket's hub: ``bucket, node, component, hub``.
-
-    Hubs are the nodes with the most company, as copies that differ among themselves are closest to
-    the text they come from.
-    """
-    members = with_components(shared, components)
-    lowest = F.min(F.struct(-F.col("company"), "node", "component"))
-    hubs = (members.groupBy("bucket").agg(lowest.alias("first"))
-            .select("bucket", F.col("first.node").alias("hub"), F.col("first.component").alias("main")))
-    return members.join(hubs, "bucket").where("component <> main").select("bucket", "node", "component", "hub")
-
-
 def ordered_pairs(pairs: DataFrame) -> DataFrame:
     one, other = pairs.columns
     return pairs.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
 
 
-def hub_pairs(outside: DataFrame) -> DataFrame:
-    """Every outside node with its hub."""
-    return ordered_pairs(outside.select("node", "hub"))
-
-
-def crowded(outside: DataFrame) -> DataFrame:
-    """Buckets with more than ``FEW`` outside nodes."""
-    return outside.groupBy("bucket").count().where(F.col("count") > FEW).select("bucket")
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Every node with the hubs of each of its buckets.
 
-
-def close_pairs(outside: DataFrame, shared: DataFrame, components: DataFrame) -> DataFrame:
-    """In buckets with few outside nodes, each of those with every member of another component.
-
-    That settles such a bucket, with no more than ``FEW`` pairs for each of its nodes.
+    Hubs are the nodes with the most company, as copies that differ among themselves are closest to
+    the text they come from. There are a few, in case one is a slightly different version of that text.
     """
-    settled = outside.join(crowded(outside), "bucket", "left_anti")
-    members = with_components(shared, components).select("bucket", F.col("node").alias("other"),
-                                                         F.col("component").alias("theirs"))
-    return ordered_pairs(settled.join(members, "bucket").where("component <> theirs").select("node", "other"))
+    first = Window.partitionBy("bucket").orderBy(F.desc("company"), "node")
+    hubs = (shared.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= HUBS)
+            .select("bucket", F.col("node").alias("hub")))
+    return ordered_pairs(shared.join(hubs, "bucket").where("node <> hub").select("node", "hub"))
 
 
 def shingle_rows(texts: DataFrame, shingle: int) -> DataFrame:
-    """A row ``node, n_shingles, shingle`` for each shingle of ``texts`` (``node, text``)."""
+    """A row ``node, shingle`` for each shingle of ``texts`` (``node, text``)."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
                 sets = shingle_sets(Words(rows.column("text"), lower=True), shingle)
-                sizes = np.array([len(s) for s in sets], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(rows.column("node").to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)),
-                     pa.array(np.concatenate(sets).view(np.int64))], names=["node", "n_shingles", "shingle"])
+                nodes = np.repeat(rows.column("node").to_numpy(), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))],
+                                                 names=["node", "shingle"])
 
-    return texts.select("node", "text").mapInArrow(split, "node long, n_shingles long, shingle long")
+    return texts.select("node", "text").mapInArrow(split, "node long, shingle long")
 
 
-def rare_shingles(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The rarest shingles of each text, ``node, n_shingles, shingle, place``, as many as a similar text can't all lack.
+def rare_shingles(members: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each of ``members``, as many as a similar text can't all lack: adds ``shingle, place``.
 
     ``place`` counts from the rarest on. Shingles of a single text come first and are left out.
     """
-    rows = shingle_rows(texts, shingle).checkpoint()
     common = rows.groupBy("shingle").count().where("count > 1")
-    ranked = (rows.join(common, "shingle").groupBy("node", "n_shingles")
-              .agg(F.array_sort(F.collect_set(F.struct("count", "shingle"))).alias("held"))
-              .withColumn("alone", F.col("n_shingles") - F.size("held")))
+    ranked = (rows.join(common, "shingle").groupBy("node")
+              .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("held")))
+    alone = F.col("n_shingles") - F.size("held")
     may_lack = F.floor(F.col("n_shingles") * (100 - percent) / 100)
-    first = F.slice("held", 1, F.greatest(may_lack + 1 - F.col("alone"), F.lit(0)).cast("int"))
-    return (ranked.select("node", "n_shingles", "alone", F.posexplode(first).alias("at", "s"))
-            .select("node", "n_shingles", "s.shingle", (F.col("alone") + F.col("at")).alias("place")))
+    first = F.slice("held", 1, F.greatest(may_lack + 1 - alone, F.lit(0)).cast("int"))
+    return (members.join(ranked, "node").select(*members.columns, alone.alias("alone"), F.posexplode(first).alias("at", "s"))
+            .select(*members.columns, "s.shingle", (F.col("alone") + F.col("at")).alias("place")))
 
 
-def rare_pairs(apart: DataFrame, members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """All pairs of a node of ``apart`` and one of ``members`` in another component that can be similar enough.
+def rare_pairs(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """All pairs of ``members`` (``node, n_shingles, component``) of different components that can be similar enough.
 
-    The first shingle that two sets share leaves no more for them to share than what follows it in
-    either, which has to be enough for their similarity.
+    They share a rare shingle. Where most nodes with a shingle are of one component, only the others are
+    paired. The first shingle that two sets share leaves no more for them to share than what follows
+    it in either, which has to be enough for their similarity.
     """
-    held = texts.join(members.select("node"), "node", "left_semi")
-    rare = rare_shingles(held, shingle, percent).join(members, "node").checkpoint()
-    others = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "place", "component")))
+    spark = members.sparkSession
+    staged = scratch_path(spark, "near-shingles")
+    shingle_rows(texts, shingle).write.parquet(staged)
+    rare = rare_shingles(members, spark.read.parquet(staged), percent).checkpoint()
+    remove_scratch(spark, staged)
+    release_shuffles(spark)
+    held = rare.groupBy("shingle", "component").count()
+    main = (held.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
+            .where("n > 1").select("shingle", "main"))
+    mixed = rare.join(main, "shingle")
+    others = mixed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "n_shingles", "place", "component")))
     most = F.least(F.col("n_shingles") - F.col("place"), F.col("other_n_shingles") - F.col("other_place"))
     enough = (100 + percent) * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles"))
-    pairs = rare.join(apart, "node", "left_semi").join(others, "shingle")
+    pairs = mixed.where("component <> main").join(others, "shingle")
     return ordered_pairs(pairs.where((F.col("component") != F.col("other_component")) & enough).select("node", "other_node"))
 
 
