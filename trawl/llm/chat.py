@@ -109,7 +109,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTIONS, conv_c
     ordered = (turns.select(F.col(conv_col).alias("conv_id"), turn.alias("turn"))
                .groupBy("conv_id").agg(F.array_sort(F.collect_list("turn")).alias("turns")))
     segments = F.flatten(F.transform("turns", lambda t: turn_segments(t["role"], t["text"], template)))
-    return (ordered.select("conv_id", F.size("turns").alias("n_turns"),
+    return (ordered.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                            valid_order(F.col("turns.role"), template).alias("valid"), segments.alias("segments"))
             .withColumn("formatted", F.array_join("segments.text", "")))
 
@@ -152,6 +152,6 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = INSTRUCTIONS) -> Dat
     read = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return (chats.select("conv_id", "valid", "formatted", trained.alias("trained"),
                          read_chats(F.col("formatted"), template).alias("turns"))
-            .select("conv_id", F.size("turns").alias("n_turns"), F.sha2(read, 256).alias("turns_sha256"),
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(read, 256).alias("turns_sha256"),
                     F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
                     F.length("formatted").cast("long").alias("formatted_chars"), "valid"))
