@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2048
@@ -97,11 +97,11 @@ def build_dictionary(texts: Sequence[str]) -> bytes:
         return b"".join(blocks)[-DICTIONARY_BYTES:] or b"\n" * LEAST_SAMPLE_BYTES
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4000, chars_per_text: int = 16_000,
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4000, chars_in_all: int = 12_000_000,
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> CompressionModel:
-    """Learn from up to ``per_label`` texts of each label, 0 or 1, and ``chars_per_text`` characters of each.
+    """Learn from up to ``per_label`` whole texts of each label, 0 or 1, with ``chars_in_all`` characters together.
 
-    These bounds hold for learning only. The rows taken are those whose ids hash lowest, so they
+    These bounds hold for learning only; a text that alone exceeds the second isn't learned from. The rows taken are those whose ids hash lowest, so they
     don't depend on the order of the tables. Half of them make the dictionaries, the other half the
     regression. Rows with a null id, text or label are left out. If a label has no texts, every
     text scores as the other one; without any labelled text, every text scores 1.
@@ -110,9 +110,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4000, chars
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     order = F.xxhash64("id")
     taken = [known.where(F.col("label") == label).orderBy(order, "id").limit(per_label) for label in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.substring(F.col(text_col), 1, chars_per_text).alias("text"))
-    rows = (texts.join(F.broadcast(taken[0].union(taken[1])), "id").where("text is not null")
-            .select("id", "label", "text").toPandas().sort_values(["id", "text"], ignore_index=True))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # No more than the rows taken are summed up here.
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy(order, "id", "text").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    rows = (texts.join(F.broadcast(taken[0].union(taken[1])), "id").where(F.length("text") <= chars_in_all)
+            .withColumn("so_far", so_far).where(F.col("so_far") <= chars_in_all).select("id", "label", "text").toPandas().sort_values(["id", "text"], ignore_index=True))
     kinds = set(rows["label"])
     if len(kinds) < 2:
         return CompressionModel(prior=float(kinds.pop()) if kinds else 1.0)
