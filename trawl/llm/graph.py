@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawl.session import release_shuffles
+from trawl.session import brief_shuffles
 
 
 def _nearest(links: DataFrame) -> DataFrame:
@@ -21,19 +21,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the number of links, and a node with very many of them is spread over tasks. Steps
     are written to the checkpoint folder, which has to be set.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = links.checkpoint(), None
-    while True:
-        both = links.union(links.select("b", "a"))
-        least = _nearest(both).select("a", F.least("a", "least").alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        least = _nearest(large)
-        small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = small.union(least.select("a", "least")).distinct().checkpoint()
-        sums = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if sums == before:
-            break
-        before = sums
-        release_shuffles(links.sparkSession)
+    with brief_shuffles(links.sparkSession):
+        links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        links, before = links.checkpoint(), None
+        while True:
+            both = links.union(links.select("b", "a"))
+            least = _nearest(both).select("a", F.least("a", "least").alias("least"))
+            large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+            least = _nearest(large)
+            small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+            links = small.union(least.select("a", "least")).distinct().checkpoint()
+            sums = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+            if sums == before:
+                break
+            before = sums
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())

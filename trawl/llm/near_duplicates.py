@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trawl.llm.graph import connected_components
 from trawl.llm.word_hashes import Words, mix, slices
-from trawl.session import checkpoint_root, release_shuffles, remove_scratch, scratch_path
+from trawl.session import brief_shuffles, checkpoint_root, remove_scratch, scratch_path
 
 BUCKET_BITS = 8
 MANTISSA_BITS = 10
@@ -34,7 +34,7 @@ BANDS = (1 << BUCKET_BITS) // BAND_ROWS
 CHANCE = 0.3398
 # How many standard deviations an estimate may lie below the threshold.
 ESTIMATE_SLACK = 5.0
-# Nodes of a bucket that all others are compared with at first.
+# How many nodes of a bucket are its hubs, and with how many hubs a node is compared at first.
 HUBS = 4
 PAIRS_TO_SEND = 200_000
 
@@ -160,11 +160,8 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
 
     def linked(pairs: DataFrame) -> DataFrame:
         likely = likely_pairs(pairs, near, percent).checkpoint()
-        found = confirm_pairs(likely, only_needed(texts, likely), shingle, percent).checkpoint()
-        release_shuffles(spark)
-        return found
+        return confirm_pairs(likely, only_needed(texts, likely), shingle, percent).checkpoint()
 
-    release_shuffles(spark)
     links = linked(hub_pairs(shared))
     components = connected_components(links)
     members = with_components(near.select("node", "n_shingles"), components)
@@ -199,7 +196,7 @@ def ordered_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
-    """Every node with the hubs of each of its buckets.
+    """Every node with a few hubs of its buckets, those that it shares the most buckets with.
 
     Hubs are the nodes with the most company, as copies that differ among themselves are closest to
     the text they come from. There are a few, in case one is a slightly different version of that text.
@@ -207,7 +204,10 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     first = Window.partitionBy("bucket").orderBy(F.desc("company"), "node")
     hubs = (shared.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= HUBS)
             .select("bucket", F.col("node").alias("hub")))
-    return ordered_pairs(shared.join(hubs, "bucket").where("node <> hub").select("node", "hub"))
+    met = shared.join(hubs, "bucket").where("node <> hub").groupBy("node", "hub").count()
+    likest = Window.partitionBy("node").orderBy(F.desc("count"), "hub")
+    return ordered_pairs(met.withColumn("rank", F.row_number().over(likest)).where(F.col("rank") <= HUBS)
+                         .select("node", "hub"))
 
 
 def shingle_rows(texts: DataFrame, shingle: int) -> DataFrame:
@@ -250,7 +250,6 @@ def rare_pairs(members: DataFrame, texts: DataFrame, shingle: int, percent: int)
     shingle_rows(texts, shingle).write.parquet(staged)
     rare = rare_shingles(members, spark.read.parquet(staged), percent).checkpoint()
     remove_scratch(spark, staged)
-    release_shuffles(spark)
     held = rare.groupBy("shingle", "component").count()
     main = (held.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
             .where("n > 1").select("shingle", "main"))
@@ -282,9 +281,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
                         F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
     rows = sketch_texts(keyed, shingle)
     first = F.min(F.struct("id", "mark", "n_shingles", "registers"))
-    nodes = (rows.where("n_shingles > 0").groupBy("node").agg(first.alias("first"))
-             .select("node", "first.*").checkpoint())
-    components = link_nodes(nodes, keyed, shingle, percent)
+    with brief_shuffles(docs.sparkSession):
+        nodes = (rows.where("n_shingles > 0").groupBy("node").agg(first.alias("first"))
+                 .select("node", "first.*").checkpoint())
+        components = link_nodes(nodes, keyed, shingle, percent)
     named = with_components(nodes.select("node", "id"), components)
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     by_node = named.join(smallest, "component").select("node", "component", "component_id")

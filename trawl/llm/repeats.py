@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from trawl.llm.word_hashes import Words, slices
-from trawl.session import checkpoint_root, release_shuffles
+from trawl.session import brief_shuffles, checkpoint_root
 
 SHORTEST_WINDOW = 12
 # Columns that are joined to the documents' own.
@@ -112,8 +112,8 @@ def find_repeats(keyed: DataFrame, min_words: int, text_col: str = "text") -> Da
     lengths = doubling_lengths(min_words)
     starts = repeated_starts(list_windows(keyed.select(KEY, text_col), text_col, lengths[0], 0, min_words))
     for shorter, length in zip(lengths, lengths[1:], strict=False):
-        starts = starts.checkpoint()
-        release_shuffles(keyed.sparkSession)
+        with brief_shuffles(keyed.sparkSession):
+            starts = starts.select("*").checkpoint()
         starts = repeated_starts(list_windows(keyed.join(starts, KEY), text_col, length, shorter, min_words))
     return starts
 
