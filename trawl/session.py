@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import gc
 import os
 import tempfile
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -96,18 +94,6 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let go of the shuffle files of finished steps.
-
-    Spark deletes them once the driver has collected the plans that refer to them, which a driver
-    with little to do may put off for long. Jobs that go on in steps call this after each.
-    """
-    for _ in range(2):  # the first pass frees Python's handles, the second what they held
-        gc.collect()
-        spark._jvm.System.gc()
-        time.sleep(0.2)
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python-side helpers can use the path."""
     if path.startswith("file:"):
