@@ -3,6 +3,7 @@
 import json
 import struct
 
+from pyspark.sql import functions as F
 
 from trawl.plans import documents, flows, records
 
@@ -157,3 +158,24 @@ def test_telemetry_csv_export_header_and_quarantine(spark, sf_small, workdir):
     n_bad = flows.quarantine_flow_lines(spark, sf_small, f"{workdir}/bad-lines")
     good, _ = flows.parse_flow_lines(read_table(spark, sf_small, "flow_lines"))
     assert n_bad + good.count() == read_table(spark, sf_small, "flow_lines").count()
+
+
+def test_loading_a_batch_again_changes_nothing_and_late_uploads_correct_earlier_days(spark, workdir):
+    def body(day, mac='"m"'):
+        return f'{{"mac":{mac},"tt":{day * 86400 + 5},"data":[{{"d":[[0,1,2,30],[0,1]]}},null,{{"d":null}}]}}'
+
+    # Made-up uploads; the last three have no text mac, no whole body and a time in text form.
+    first = spark.createDataFrame([(1, body(1)), (1, body(1)), (2, body(2)), (3, body(1, "7")), (4, body(1)[:-3]),
+                                   (5, '{"mac":"m","tt":"9"}')], "upload_id long, body string")
+    late = spark.createDataFrame([(6, body(1)), (7, '{"mac":"m","tt":86400}')], "upload_id long, body string")
+
+    def load(rows, date):
+        records.load_uploads(rows, F.lit(date).cast("date"), workdir)
+        return sorted((str(r["day"]), *tuple(r)[2:]) for r in records.daily_load(spark, workdir).collect())
+
+    assert load(first, "1970-01-05") == [("1970-01-02", 1, 2, 30, 1), ("1970-01-03", 1, 2, 30, 1)]
+    after = [("1970-01-02", 3, 4, 60, 2), ("1970-01-03", 1, 2, 30, 1)]
+    assert load(late, "1970-01-06") == after
+    assert load(first, "1970-01-05") == after and load(late, "1970-01-06") == after
+    rejected = spark.read.parquet(f"{workdir}/rejected")
+    assert sorted(r["upload_id"] for r in rejected.collect()) == [3, 4, 5]

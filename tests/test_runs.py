@@ -7,9 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from trawl.operators.encoding import Categories
-from trawl.operators.runs import gap_runs, value_runs
+from trawl.operators.joins import as_of_join
+from trawl.operators.runs import gap_run_numbers, gap_runs, value_runs
 from trawl.operators.windows import lag_gap
-from trawl.plans import traffic
+from trawl.plans import clicks, traffic
 
 
 def test_sessions_are_cut_at_gaps_only(spark):
@@ -87,3 +88,36 @@ def test_categories_learned_earlier(spark, workdir):
                                                      again.one_hot("v", "i", invalid_slot=True).alias("more"))
     held = {r["v"]: (r["all"], r["most"], r["more"]) for r in vectors.collect()}
     assert held["é"] == ([0, 0, 1], [0, 0], [0, 0, 1, 0]) and held[None] == ([0, 0, 0], [0, 0], [0, 0, 0, 1])
+
+
+def test_every_row_gets_the_number_of_its_session(spark):
+    times = [1, 3, 4, 20, 21, 21, 60]
+    df = spark.createDataFrame([(k, t) for k in ("a", None) for t in times], "k string, t long")
+    for width in (2, 7, 1000):
+        found = sorted(((r["k"] or "", r["t"], r["seq"]) for r in gap_run_numbers(df, ["k"], "t", 4, width).collect()))
+        assert found == [(k, t, 1 if t < 20 else 2 if t < 60 else 3) for k in ("", "a") for t in times]
+
+
+@pytest.mark.parametrize("width", [1, 10, 5000])
+def test_rows_get_the_latest_state_until_their_time(spark, width):
+    rng = random.Random(3)
+    states = [(rng.choice(["hot", "b", None]), rng.randrange(-50, 1000), rng.choice(["x", "y", "z", None])) for _ in range(120)]
+    rows = [(n, rng.choice(["hot", "hot", "b", "unseen", None]), rng.choice([rng.randrange(-60, 1100), None])) for n in range(400)]
+    expected = []
+    for n, key, t in rows:
+        past = [(s, v) for k, s, v in states if None not in (k, v, t) and k == key and s <= t]
+        latest = max((s for s, _ in past), default=None)
+        expected.append((n, key, t, min((v for s, v in past if s == latest), default=None)))
+    found = as_of_join(spark.createDataFrame(rows, "n long, k string, t long"),
+                       spark.createDataFrame(states, "k string, t long, v string"), "k", "t", "v", width)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_funnel_steps_need_later_seconds(spark):
+    # Made-up clicks: (terminal, second, page).
+    made_up = [("a", 10, "s"), ("a", 10, "i"), ("a", 12, "p"), ("a", 13, "i"), ("a", 14, "p"),  # s 10, i 13, p 14
+               ("b", 10, "i"), ("b", 11, "s"), ("b", 5000, "i"),  # the pause starts a new visit
+               ("c", 7, "s"), ("c", 8, "i"), ("c", 8, "p")]  # i and p in one second
+    logs = [(n, f'{{"curpage":"{page}","timestamp":{t},"terminal":{{"uid":"{uid}"}}}}') for n, (uid, t, page) in enumerate(made_up)]
+    found = clicks.funnel(spark.createDataFrame(logs, "click_id long, log string"), ["s", "i", "p"]).orderBy("step").collect()
+    assert [(r["step"], r["page"], r["visits"], r["rate"]) for r in found] == [(1, "s", 3, 0.75), (2, "i", 2, 2 / 3), (3, "p", 1, 0.5)]

@@ -50,3 +50,28 @@ def pair_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
 def bounded_cross_join(small: DataFrame, other: DataFrame) -> DataFrame:
     """Cartesian product where ``small`` has a size bounded by its domain (it is broadcast)."""
     return other.crossJoin(F.broadcast(small))
+
+
+def as_of_join(rows: DataFrame, states: DataFrame, key: str, clock: str, value: str, chunk_width: int) -> DataFrame:
+    """``rows`` with the ``value`` that its ``key`` had at the row's ``clock``, from the latest of ``states`` until then.
+
+    ``states`` holds ``key, clock, value``; of several values at one time the least counts. A row is given
+    null if its key had no value yet, or if its key or clock is null. Both clocks are whole numbers. Rows meet
+    states within chunks of ``chunk_width``, and one small row for each chunk carries the value that the
+    chunk starts with, so a busy key is spread over tasks.
+    """
+    known = (states.where(F.col(key).isNotNull() & F.col(clock).isNotNull() & F.col(value).isNotNull())
+             .groupBy(key, clock).agg(F.min(value).alias("__state")))
+    blank = rows.select(key, clock, F.lit(None).cast(states.schema[value].dataType).alias("__state"),
+                        F.struct(*rows.columns).alias("__row"))
+    both = (known.select(key, clock, "__state", F.lit(None).cast(blank.schema["__row"].dataType).alias("__row")).union(blank)
+            .withColumn("__chunk", floor_div(F.col(clock), chunk_width)))
+    chunks = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.where(F.col(key).isNotNull() & F.col("__chunk").isNotNull()).groupBy(key, "__chunk")
+               .agg(F.max_by("__state", F.when(F.col("__state").isNotNull(), F.col(clock))).alias("__last"))
+               .select(key, "__chunk", F.last("__last", ignorenulls=True).over(chunks).alias("__carried")))
+    # By default a window takes in all rows of the same time, so states of a row's own time count.
+    here = F.last("__state", ignorenulls=True).over(Window.partitionBy(key, "__chunk").orderBy(clock))
+    found = both.withColumn("__here", here).where("__row is not null")
+    return (found.join(carried, [key, "__chunk"], "left")
+            .select("__row.*", F.coalesce("__here", "__carried").alias(value)))

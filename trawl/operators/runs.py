@@ -17,27 +17,20 @@ MERGED_BY = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 PARTIAL = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 
 
-def merge_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], compared: Sequence[str],
-               breaks: Callable[[Column, Column], Column], chunk: Column, values: dict[str, tuple[str, str]],
-               number: str = "seq") -> DataFrame:
-    """One row per run: ``keys``, ``number`` (from 1 within a key) and ``values``.
-
-    A key's rows are taken in ``order``; null keys equal each other. A run ends where
-    ``breaks(previous, current)`` is true, given two consecutive rows' ``compared`` columns as
-    structs. ``chunk`` must not fall as the order rises. ``values`` maps an output name to how a
-    run's values are put together (count, sum, min or max) and the column they are in.
-    """
-    keys = list(keys)
+def _runs_in_chunks(df: DataFrame, keys: list[str], order: Sequence[str], compared: Sequence[str],
+                    breaks: Callable[[Column, Column], Column], chunk: Column) -> DataFrame:
+    """Adds ``__run``, the number of each row's run within its key's chunk, ``__chunk`` and ``__here``."""
     here = F.struct(*compared)
     ordered = Window.partitionBy(*keys, "__chunk").orderBy(*order)
     before = F.lag(here).over(ordered)
     rows = df.withColumn("__chunk", chunk).withColumn("__here", here).withColumn("__before", before)
     new = F.when(F.col("__before").isNull() | breaks(F.col("__before"), F.col("__here")), 1).otherwise(0)
-    at = F.struct(*order)
-    partial = (rows.withColumn("__run", F.sum(new).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-               .groupBy(*keys, "__chunk", "__run")
-               .agg(F.min_by("__here", at).alias("__first"), F.max_by("__here", at).alias("__last"),
-                    *(PARTIAL[how](column).alias(name) for name, (how, column) in values.items())))
+    return rows.withColumn("__run", F.sum(new).over(ordered.rowsBetween(Window.unboundedPreceding, 0))).drop("__before")
+
+
+def _numbered(rows: DataFrame, partial: DataFrame, keys: list[str], breaks: Callable[[Column, Column], Column],
+              number: str) -> DataFrame:
+    """``rows`` with the ``number`` of their run within the whole key, given each chunk's ``partial`` runs."""
     edges = partial.groupBy(*keys, "__chunk").agg(F.max("__run").alias("runs"), F.min_by("__first", "__run").alias("first"),
                                                   F.max_by("__last", "__run").alias("last"))
     chunks = Window.partitionBy(*keys).orderBy("__chunk")
@@ -48,10 +41,44 @@ def merge_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], compare
                       (F.coalesce(F.sum("runs").over(earlier), F.lit(0))
                        - F.sum("goes_on").over(chunks.rowsBetween(Window.unboundedPreceding, 0))).alias("__shift")))
     same = [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys] + [F.col("__chunk") == F.col("__of_chunk")]
-    return (partial.join(shifts, same).withColumn(number, F.col("__run") + F.col("__shift")).groupBy(*keys, number)
+    return rows.join(shifts, same).withColumn(number, F.col("__run") + F.col("__shift"))
+
+
+def _edges(order: Sequence[str]) -> list[Column]:
+    at = F.struct(*order)
+    return [F.min_by("__here", at).alias("__first"), F.max_by("__here", at).alias("__last")]
+
+
+def merge_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], compared: Sequence[str],
+               breaks: Callable[[Column, Column], Column], chunk: Column, values: dict[str, tuple[str, str]],
+               number: str = "seq") -> DataFrame:
+    """One row per run: ``keys``, ``number`` (from 1 within a key) and ``values``.
+
+    A key's rows are taken in ``order``; null keys equal each other. A run ends where
+    ``breaks(previous, current)`` is true, given two consecutive rows' ``compared`` columns as
+    structs. ``chunk`` must not fall as the order rises. ``values`` maps an output name to how a
+    run's values are put together (count, sum, min or max) and the column they are in.
+    """
+    keys = list(keys)
+    partial = (_runs_in_chunks(df, keys, order, compared, breaks, chunk).groupBy(*keys, "__chunk", "__run")
+               .agg(*_edges(order), *(PARTIAL[how](column).alias(name) for name, (how, column) in values.items())))
+    return (_numbered(partial, partial, keys, breaks, number).groupBy(*keys, number)
             .agg(*(MERGED_BY[how](name).alias(name) for name, (how, _) in values.items())))
 
 
+def gap_run_numbers(df: DataFrame, keys: Sequence[str], clock: str, longest: int, chunk_width: int | None = None,
+                    number: str = "seq") -> DataFrame:
+    """``df`` with the ``number`` of the session that each row is in; sessions are those of ``gap_runs``."""
+    def breaks(a: Column, b: Column) -> Column:
+        return b[clock] - a[clock] > longest
+
+    keys = list(keys)
+    chunk = F.floor(F.col(clock) / F.lit(chunk_width or 60 * longest))
+    rows = _runs_in_chunks(df, keys, [clock], [clock], breaks, chunk)
+    partial = rows.groupBy(*keys, "__chunk", "__run").agg(*_edges([clock]))
+    return _numbered(rows, partial, keys, breaks, number).select(*df.columns, number)
+
+
 def gap_runs(df: DataFrame, keys: Sequence[str], clock: str, longest: int, values: dict[str, tuple[str, str]],
              chunk_width: int | None = None, number: str = "seq") -> DataFrame:
     """Sessions: runs of a key's rows in which each comes at most ``longest`` after the one before.

@@ -7,12 +7,13 @@ expressions), evaluated inside generated code; nothing goes through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawl import schemas
 from trawl.functions.fields import split_product
 from trawl.functions.json import has_member, is_json_object
+from trawl.session import scratch_path
 from trawl.sources.files import read_table, write_csv
 
 # ---------------------------------------------------------------- telemetry
@@ -105,6 +106,72 @@ FROM j
 """
 
 
+LOADED_TOTALS = "mac string, uploads long, samples long, bytes long, day date, batch date"
+
+
+def member_type(path: str) -> Column:
+    """The type of a member of the JSON text in ``body`` as it is written there; null if it is absent."""
+    return F.schema_of_variant(F.variant_get(F.try_parse_json("body"), path, "variant"))
+
+
+def load_uploads(uploads: DataFrame, batch: Column, root: str) -> None:
+    """Add one batch of uploads to the daily totals under ``root``; loading it again changes nothing.
+
+    ``root/totals`` is partitioned by day and batch, so late uploads only write to the days that they
+    correct, and a repeated load replaces what it wrote before. An upload is rejected unless its body is a
+    complete JSON object with a text ``mac`` and a whole number ``tt``; those go to ``root/rejected``.
+    """
+    fine = F.coalesce((member_type("$.mac") == "STRING") & (member_type("$.tt") == "BIGINT"), F.lit(False))
+    judged = parsed_uploads(unique_uploads(uploads)).withColumn("accepted", F.col("ok") & fine).withColumn("batch", batch)
+    blocks = F.coalesce("doc.data", F.array())
+    samples = F.flatten(F.transform(blocks, lambda b: F.coalesce(b["d"], F.array())))
+    size = F.aggregate("samples", F.lit(0).cast("long"), lambda total, d: total + F.coalesce(F.get(d, 3), F.lit(0)))
+    totals = (judged.where("accepted")
+              .select("batch", F.to_date(F.timestamp_seconds("doc.tt")).alias("day"), F.col("doc.mac").alias("mac"), samples.alias("samples"))
+              .groupBy("day", "batch", "mac")
+              .agg(F.count("*").alias("uploads"), F.sum(F.size("samples").cast("long")).alias("samples"), F.sum(size).alias("bytes")))
+    for rows, name, parts in ((totals, "totals", ["day", "batch"]),
+                              (judged.where("not accepted").select("upload_id", "body", "batch"), "rejected", ["batch"])):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+         .parquet(f"{root}/{name}"))
+
+
+def daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """The table that ``load_uploads`` keeps: ``day, mac, uploads, samples, bytes, batches``."""
+    return (spark.read.schema(LOADED_TOTALS).parquet(f"{root}/totals").groupBy("day", "mac")
+            .agg(*(F.sum(c).alias(c) for c in ("uploads", "samples", "bytes")), F.count("*").alias("batches")))
+
+
+def telemetry_daily_load(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Daily totals per device, loaded in batches, one for each date on which uploads were received.
+
+    Uploads without such a date are a batch of their own. Each load reads only the rows of its date.
+    """
+    uploads = read_table(spark, base, "telemetry", ["upload_id", "received_at", "body"])
+    target = root or scratch_path(spark, "telemetry-load")
+    dates = [r[0] for r in uploads.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    for date in dates or [None]:
+        start = F.lit(date).cast("timestamp")
+        received = F.col("received_at")
+        chosen = received.isNull() if date is None else (received >= start) & (received < start + F.expr("INTERVAL 1 DAY"))
+        load_uploads(uploads.where(chosen), F.lit(date).cast("date"), target)
+    return daily_load(spark, target)
+
+
+TELEMETRY_DAILY_LOAD_SQL = """
+WITH u AS (SELECT DISTINCT ON (upload_id) upload_id, CAST(received_at AS DATE) AS batch, body FROM telemetry),
+j AS (SELECT batch, body::JSON AS b FROM u WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+      AND json_type(body, '$.mac') = 'VARCHAR' AND json_type(body, '$.tt') IN ('BIGINT', 'UBIGINT')),
+d AS (SELECT batch, CAST(make_timestamp(CAST(b->>'$.tt' AS BIGINT) * 1000000) AS DATE) AS day, b->>'$.mac' AS mac,
+             flatten(list_transform(coalesce(json_transform(b, '{"data":[{"d":[["BIGINT"]]}]}').data, []), lambda x: coalesce(x.d, []))) AS s
+      FROM j)
+SELECT day, mac, count(*) AS uploads, CAST(sum(len(s)) AS BIGINT) AS samples,
+       CAST(sum(coalesce(list_sum(list_transform(s, lambda x: coalesce(x[4], 0))), 0)) AS BIGINT) AS bytes,
+       count(DISTINCT coalesce(batch, DATE '0001-01-01')) AS batches
+FROM d GROUP BY day, mac
+"""
+
+
 # ---------------------------------------------------------------- change capture
 
 def change_values(change_log: DataFrame) -> DataFrame:

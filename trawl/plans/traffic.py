@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from trawl.functions.fields import epoch_micros
 from trawl.operators.encoding import Categories
+from trawl.operators.joins import as_of_join
 from trawl.operators.runs import gap_runs
 from trawl.operators.udfs import iterate_until
 from trawl.operators.windows import lag_gap
 from trawl.session import remove_scratch, scratch_path
+from trawl.plans.devices import sightings
 from trawl.sources.files import read_table
 
 SECOND = 1_000_000
@@ -187,3 +189,33 @@ SELECT time, msec, smac, http_host, http_method, http_uri, CAST(coalesce(h.i, n.
 FROM packets p CROSS JOIN n LEFT JOIN h ON p.http_host = h.v LEFT JOIN m ON p.http_method = m.v LEFT JOIN u ON p.http_uri = u.v
 WHERE app_protocol = 1 AND time >= {LEARN_UNTIL}
 """
+
+
+def traffic_by_device(packets: DataFrame, env: DataFrame) -> DataFrame:
+    """Packets and bytes of each day and device: ``day, mac, packets, bytes``.
+
+    A packet belongs to the device that was last seen with its source address, by the device log (``env``);
+    ``mac`` is null where the address had not been seen yet. Packets are first added up by address and second.
+    """
+    seconds = packets.groupBy(F.col("sip").alias("ip"), "time").agg(F.count("*").alias("packets"), F.sum("pack_size").alias("bytes"))
+    seen = sightings(env).select("ip", F.unix_seconds("event_time").alias("time"), "mac")
+    return (as_of_join(seconds, seen, "ip", "time", "mac", 3600)
+            .groupBy(F.to_date(F.timestamp_seconds("time")).alias("day"), "mac")
+            .agg(F.sum("packets").alias("packets"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))
+
+
+def device_daily_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Daily traffic of each device, whichever address it held at the time."""
+    return traffic_by_device(read_table(spark, base, "packets", ["time", "sip", "pack_size"]),
+                             read_table(spark, base, "device_log", ["value"]))
+
+
+DEVICE_DAILY_TRAFFIC_SQL = """
+WITH r AS (SELECT string_split(decode(value), chr(1)) AS p FROM device_log),
+k AS (SELECT epoch(try_strptime(p[1], '%Y-%m-%d %H:%M:%S')) AS t, p FROM r WHERE len(p) >= 9 AND p[6] <> '' AND p[7] <> ''),
+s AS (SELECT ip, CAST(t AS BIGINT) AS t, min(mac) AS mac
+      FROM (SELECT t, p[6] AS mac, p[8] AS ip FROM k UNION ALL SELECT t, p[7], p[9] FROM k) WHERE t IS NOT NULL GROUP BY ALL)
+SELECT CAST(make_timestamp("time" * 1000000) AS DATE) AS day, mac, count(*) AS packets,
+       CAST(coalesce(sum(pack_size), 0) AS BIGINT) AS bytes
+FROM packets ASOF LEFT JOIN s ON packets.sip = s.ip AND packets."time" >= s.t GROUP BY ALL
+"""
