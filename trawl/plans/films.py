@@ -108,9 +108,11 @@ def best_unseen(model: ALSModel, seen: DataFrame, k: int) -> DataFrame:
 def film_recommendations(spark: SparkSession, base: str, recommend_from: int = RECOMMEND_FROM, k: int = 10) -> DataFrame:
     """For each viewer the ten unseen films that a factorisation of earlier ratings scores highest, with their titles."""
     past = read_table(spark, base, "ratings").where(F.col("ts") < recommend_from)
-    model = media.rating_model().fit(past)
+    keys = media.rating_keys(past)
+    past = media.swap_ids(past, keys)
+    best = best_unseen(media.rating_model().fit(past), past.select("user_id", "movie_id").distinct(), k)
     titles = catalogue_titles(read_table(spark, base, "movie_lines"))
-    return (best_unseen(model, past.select("user_id", "movie_id").distinct(), k).join(titles, "movie_id", "left")
+    return (media.swap_ids(best, keys, "key", "id").join(titles, "movie_id", "left")
             .select("user_id", "rank", "movie_id", "title", "score"))
 
 
