@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trawl.operators.encoding import number_values
+
 
 def coordinate_entries(df: DataFrame, i: str, j: str, value: Column) -> DataFrame:
     """Entries ``(i, j, value)`` with the matrix shape (greatest index plus one) on every row."""
@@ -130,6 +132,25 @@ def rows_from_entries(entries: DataFrame, n_cols: int) -> DataFrame:
                                        lambda j: F.coalesce(F.col("m")[j], F.lit(0.0))).alias("x"))
 
 
+def without_gaps(entries: DataFrame) -> tuple[DataFrame, tuple[int, int], DataFrame]:
+    """Entries whose rows and columns are numbered without gaps, their shape, and ``j, at``: each column's new number.
+
+    Block matrices count their blocks in ints, which ids of any size would exceed. The order of rows
+    and columns stays.
+    """
+    rows, cols = number_values(entries, "i", "row").persist(), number_values(entries, "j", "at").persist()
+    dense = entries.join(rows, "i").join(cols, "j").select(F.col("row").alias("i"), F.col("at").alias("j"), "value")
+    return dense, (rows.count(), cols.count()), cols
+
+
+def original_columns(product: DataFrame, cols: DataFrame) -> DataFrame:
+    """A product ``(i, j, ...)`` of columns with the column numbers from before ``without_gaps``."""
+    for side in ("i", "j"):
+        held = cols.select(F.col("at").alias(side), F.col("j").cast("long").alias("__old"))
+        product = product.join(held, side).withColumn(side, F.col("__old")).drop("__old")
+    return product
+
+
 def block_gram(entries: DataFrame, n_rows: int, n_cols: int, block_size: int) -> DataFrame:
     """``AᵀA`` of an entry matrix ``(i, j, value)`` with Spark's distributed block matrices.
 
