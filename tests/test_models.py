@@ -192,3 +192,27 @@ def test_vectors_come_back_from_all_coefficients(spark, sf_small):
     for r in embeddings.embedding_dct_compress(spark, sf_small).join(vectors, "vec_id").where("kept is not null").collect():
         x, back = np.array(r["x"]), np.array(r["restored"])
         assert np.isclose(((x - back) ** 2).sum(), (1 - r["kept"]) * (x ** 2).sum(), atol=1e-9)
+
+
+def test_ratings_with_long_ids(spark, workdir):
+    near = [(u, m, (u * m) % 5 + 1, 1_772_400_000 + u) for u in range(30) for m in range(20) if (u + m) % 3]
+    far = [(u + 10**13, m + 10**13, r, ts) for u, m, r, ts in near]
+    got = {}
+    for name, rows in (("near", near), ("far", far)):
+        base = f"{workdir}/{name}"
+        spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts long").write.parquet(f"{base}/ratings.parquet")
+        spark.createDataFrame([(f"{m}|Film {m}",) for m in sorted({r[1] for r in rows})], "line string").write.parquet(f"{base}/movie_lines.parquet")
+        shift = rows[0][0] - near[0][0]
+        model = media.als_ratings(spark, base, model_path=f"{base}/als").first()
+        pairs = spark.createDataFrame([r[:2] for r in rows] + [(-1, -1)], "user_id long, movie_id long")
+        predicted = media.predict_ratings(pairs, f"{base}/als").collect()
+        assert {(r["user_id"], r["movie_id"]) for r in predicted} == {r[:2] for r in rows} and 0 < model["rmse"] < 5
+        best = films.film_recommendations(spark, base).collect()
+        assert {r["user_id"] for r in best} == {r[0] for r in rows}
+        assert all(r["title"] == f"Film {r['movie_id']}" for r in best)
+        assert not {(r["user_id"], r["movie_id"]) for r in best} & {r[:2] for r in rows}
+        gram = {(r["j"] - shift, r["k"] - shift, r["value"]) for r in media.movie_cooccurrence_gram(spark, base, 8).collect()}
+        alike = {(r["movie_id"] - shift, r["rank"], r["similar_id"] - shift, round(r["similarity"], 9), r["common"])
+                 for r in films.similar_films(spark, base).collect()}
+        got[name] = gram, alike
+    assert got["near"] == got["far"] and all(got["near"])

@@ -23,10 +23,10 @@ def film_similarities(ratings: DataFrame, min_common: int = 5, k: int = 10, bloc
     Both the products of ratings and the numbers of common viewers are block matrix products, so a
     viewer with many ratings lists no pairs. Pairs are ranked within each task before any shuffle.
     """
-    entries = media.rating_entries(ratings).persist()
-    shape = entries.select("n_rows", "n_cols").first()
-    if shape is None:
+    entries, shape, films = matrix.without_gaps(media.rating_entries(ratings).persist())
+    if not shape[0]:
         return ratings.sparkSession.createDataFrame([], SIMILAR_FILMS)
+    entries.persist()
     products = matrix.block_gram(entries, *shape, block_size)
     common = matrix.block_gram(entries.withColumn("value", F.lit(1.0)), *shape, block_size)
     norms = entries.groupBy("j").agg(F.sum(F.col("value") * F.col("value")).alias("norm"))
@@ -35,8 +35,8 @@ def film_similarities(ratings: DataFrame, min_common: int = 5, k: int = 10, bloc
              .join(norms.select(F.col("j").alias("i"), F.col("norm").alias("norm_i")), "i").join(norms, "j"))
     likeness = F.col("value") / F.sqrt(F.col("norm_i") * F.col("norm"))
     best = Window.partitionBy("i").orderBy(F.round("similarity", 9).desc(), "j")
-    return (pairs.select("i", "j", likeness.alias("similarity"), "common").withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= k)
+    ranked = pairs.select("i", "j", likeness.alias("similarity"), "common").withColumn("rank", F.row_number().over(best))
+    return (matrix.original_columns(ranked.where(F.col("rank") <= k), films)
             .select(F.col("i").alias("movie_id"), "rank", F.col("j").alias("similar_id"), "similarity",
                     F.col("common").cast("long").alias("common")))
 
