@@ -216,3 +216,22 @@ def test_ratings_with_long_ids(spark, workdir):
                  for r in films.similar_films(spark, base).collect()}
         got[name] = gram, alike
     assert got["near"] == got["far"] and all(got["near"])
+
+
+def test_words_of_one_subject_get_near_vectors(spark):
+    from trawl.operators.word_vectors import mean_vectors, word_vectors
+    rng = np.random.default_rng(5)
+    rows = [(n, n // 2, [f"{'ab'[n % 2]}{w}" for w in rng.integers(0, 40, 60)]) for n in range(2000)]
+    rows += [(2000, 7, []), (2001, 8, ["a1"] * 3), (2002, 8, ["once"])]
+    docs = spark.createDataFrame(rows, "row long, doc_id long, tokens array<string>").repartition(3, "row").persist()
+    table = word_vectors(docs, 3, 0, 11).persist()
+    vectors = {r["word"]: np.array(r["vector"]) for r in table.collect()}
+    assert vectors.keys() == {word for _, _, tokens in rows for word in tokens}
+    assert set(vectors) - {r["word"] for r in word_vectors(docs, 3, 2, 11).collect()} == {"once"}
+    unit = {s: np.array([v / np.linalg.norm(v) for w, v in sorted(vectors.items()) if w[0] == s]) for s in "ab"}
+    assert (unit["a"] @ unit["a"].T).mean() > 0.8 > 0.3 > (unit["a"] @ unit["b"].T).mean()
+    means = sorted((r["doc_id"], r["vector"]) for r in mean_vectors(docs, table, 3).collect())
+    assert len(means) == len(rows) and (7, [0.0, 0.0, 0.0]) in means and (8, vectors["a1"].tolist()) in means
+    expected = sorted((d, np.mean([vectors[t] for t in tokens] or [np.zeros(3)], 0).tolist()) for _, d, tokens in rows)
+    assert [d for d, _ in means] == [d for d, _ in expected]
+    assert np.allclose([v for _, v in means], [v for _, v in expected])
