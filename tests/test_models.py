@@ -235,3 +235,17 @@ def test_words_of_one_subject_get_near_vectors(spark):
     expected = sorted((d, np.mean([vectors[t] for t in tokens] or [np.zeros(3)], 0).tolist()) for _, d, tokens in rows)
     assert [d for d, _ in means] == [d for d, _ in expected]
     assert np.allclose([v for _, v in means], [v for _, v in expected])
+
+
+def test_topics_keep_counts_but_no_texts(spark):
+    rows = [(d, " ".join([f"common{d % 7}"] + [f"rare{d}x{w}" for w in range(2000)])) for d in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def stored() -> dict[int, int]:
+        return {held.id(): held.memSize() + held.diskSize() for held in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    before = stored()
+    _, data, vocab = documents.fit_topics(docs, 2, 1, 100, 11)
+    assert sorted(vocab) == [f"common{n}" for n in range(7)]
+    new = sum(size for key, size in stored().items() if key not in before)
+    assert data.count() == 60 and 0 < new < sum(len(text) for _, text in rows) / 10
