@@ -121,3 +121,19 @@ def test_funnel_steps_need_later_seconds(spark):
     logs = [(n, f'{{"curpage":"{page}","timestamp":{t},"terminal":{{"uid":"{uid}"}}}}') for n, (uid, t, page) in enumerate(made_up)]
     found = clicks.funnel(spark.createDataFrame(logs, "click_id long, log string"), ["s", "i", "p"]).orderBy("step").collect()
     assert [(r["step"], r["page"], r["visits"], r["rate"]) for r in found] == [(1, "s", 3, 0.75), (2, "i", 2, 2 / 3), (3, "p", 1, 0.5)]
+
+
+def test_links_stay_where_they_are_in_each_round(spark):
+    links = spark.createDataFrame([("a", "b", 1), ("a", "c", 5), ("b", "c", 3)], "sip string, dip string, instant long")
+    held = traffic.links_by_sender(links)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = traffic.links_from(held, spark.createDataFrame([("a", 2), ("b", 2)], "ip string, instant long"))
+        assert sorted((r["sip"], r["dip"]) for r in found.collect()) == [("a", "c"), ("b", "c")]
+        plan = found._jdf.queryExecution().executedPlan().toString()  # as it was run
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        held.unpersist()
+    between = plan[plan.index("SortMergeJoin"):plan.index("InMemoryRelation")]
+    assert "Exchange" not in between and "TableCacheQueryStage" in between, plan

@@ -11,7 +11,7 @@ from trawl.operators.joins import as_of_join
 from trawl.operators.runs import gap_runs
 from trawl.operators.udfs import iterate_until
 from trawl.operators.windows import lag_gap
-from trawl.session import remove_scratch, scratch_path
+from trawl.session import scratch_path
 from trawl.plans.devices import sightings
 from trawl.sources.files import read_table
 
@@ -110,6 +110,24 @@ SELECT dip, make_timestamp(hour * 3600000000) AS hour, syns, sources, usual, syn
 LINK_PARTS = 16
 
 
+def links_by_sender(links: DataFrame) -> DataFrame:
+    """``links`` (``sip, dip, instant``) dealt and sorted by sender and ``part``, and kept so, to be joined again and again."""
+    part = F.pmod(F.xxhash64("dip"), F.lit(LINK_PARTS))
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (links.select("sip", "dip", "instant", part.alias("part")).repartition(tasks, "sip", "part")
+            .sortWithinPartitions("sip", "part").persist())
+
+
+def links_from(held: DataFrame, reached: DataFrame) -> DataFrame:
+    """The links of ``links_by_sender`` that leave an address of ``reached`` (``ip, instant``) later than its instant.
+
+    Only ``reached`` is shuffled.
+    """
+    since = reached.select(F.col("ip").alias("sip"), F.col("instant").alias("since"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LINK_PARTS - 1).cast("long"))).alias("part"))
+    return held.join(since, ["sip", "part"]).where("instant > since")
+
+
 def spread_from(links: DataFrame, start: str, max_rounds: int = 1000) -> DataFrame:
     """The earliest time at which something spreading from ``start`` reaches each address: ``ip, instant, via``.
 
@@ -119,16 +137,10 @@ def spread_from(links: DataFrame, start: str, max_rounds: int = 1000) -> DataFra
     ``max_rounds`` don't suffice.
     """
     spark = links.sparkSession
-    staged = scratch_path(spark, "links")
-    part = F.pmod(F.xxhash64("dip"), F.lit(LINK_PARTS))
-    (links.where((F.col("dip") != start) & (F.col("sip") != F.col("dip"))).groupBy("sip", "dip", "instant").agg(F.lit(1))
-     .select("sip", "dip", "instant", part.alias("part")).write.parquet(staged))
-    held = spark.read.parquet(staged)
+    held = links_by_sender(links.where((F.col("dip") != start) & (F.col("sip") != F.col("dip"))))
 
     def follow(known: DataFrame) -> DataFrame:
-        improved = known.where("fresh").select(F.col("ip").alias("sip"), F.col("instant").alias("since"),
-                                               F.explode(F.sequence(F.lit(0), F.lit(LINK_PARTS - 1))).alias("part"))
-        found = (held.join(improved, ["sip", "part"]).where("instant > since").groupBy(F.col("dip").alias("ip"))
+        found = (links_from(held, known.where("fresh")).groupBy(F.col("dip").alias("ip"))
                  .agg(F.min(F.struct("instant", F.col("sip").alias("via"))).alias("best"))
                  .select("ip", "best.instant", "best.via", F.lit(None).cast("long").alias("before")))
         every = known.select("ip", "instant", "via", F.col("instant").alias("before")).union(found)
@@ -141,7 +153,7 @@ def spread_from(links: DataFrame, start: str, max_rounds: int = 1000) -> DataFra
     try:
         reached = iterate_until(first, follow, F.col("fresh"), max_rounds, together=True)
     finally:
-        remove_scratch(spark, staged)
+        held.unpersist()
     return reached.where(F.col("ip") != start).select("ip", "instant", "via")
 
 
