@@ -249,3 +249,14 @@ def test_topics_keep_counts_but_no_texts(spark):
     assert sorted(vocab) == [f"common{n}" for n in range(7)]
     new = sum(size for key, size in stored().items() if key not in before)
     assert data.count() == 60 and 0 < new < sum(len(text) for _, text in rows) / 10
+
+
+def test_topic_terms_are_totalled_without_a_row_per_document(spark):
+    rows = [(1, "a a a b"), (1, "a only1 only1"), (2, "b c c"), (3, "C d"), (None, "d e"), (None, "e f"), (4, None), (5, "b g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = documents.shared_vocabulary(documents.tokenize(docs), 3)
+    assert [(r["term"], r["rank"]) for r in found.orderBy("rank").collect()] == [("b", 0), ("c", 1), ("d", 2)]
+    by_counts = documents.vocabulary(documents.term_counts(docs), 3, 2)
+    assert sorted(found.collect()) == sorted(by_counts.collect())
+    plans = [str(df._jdf.queryExecution().executedPlan()) for df in (found, by_counts)]
+    assert ["hashpartitioning(doc_id" in plan for plan in plans] == [False, True]
